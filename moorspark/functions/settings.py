@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,12 +45,23 @@ def settings_key(prefix: str = "") -> Column:
 
 
 def group_label(index: Column) -> Column:
-    """Label of a zero-based group index: a..z, then aa, ab, ... (index 26 is ``aa``)."""
-    n = index.cast("long") + 1
-    label = F.lit("")
-    for _ in range(_MAX_LABEL_LETTERS):
-        m = n - 1
-        letter = F.lit(_ALPHABET).substr(F.pmod(m, F.lit(26)) + 1, F.lit(1))
-        label = F.when(n > 0, F.concat(letter, label)).otherwise(label)
-        n = F.when(n > 0, F.floor(m / 26)).otherwise(F.lit(0))
-    return label
+    """Label of a zero-based group index: a..z, then aa, ab, ... (index 26 is ``aa``).
+
+    Labels with L letters follow all shorter ones, so an index past the 26 + 26**2 + ... labels of
+    fewer letters is written as L base-26 digits of what remains.  Every letter is a fixed-size
+    expression of the index.
+    """
+    i = index.cast("long")
+    sizes = [26**k for k in range(1, _MAX_LABEL_LETTERS + 1)]
+    starts = [sum(sizes[:k]) for k in range(1, _MAX_LABEL_LETTERS)]
+    shorter = reduce(lambda acc, k: acc + F.when(i >= starts[k], F.lit(sizes[k])).otherwise(F.lit(0)),
+                     range(len(starts)), F.lit(0).cast("long"))
+    letters = reduce(lambda acc, k: acc + F.when(i >= starts[k], F.lit(1)).otherwise(F.lit(0)),
+                     range(len(starts)), F.lit(1))
+    rest = i - shorter
+    out = []
+    for power in reversed(range(_MAX_LABEL_LETTERS)):
+        digit = F.pmod(F.floor(rest / F.lit(26**power)), F.lit(26))
+        letter = F.lit(_ALPHABET).substr(digit + 1, F.lit(1))
+        out.append(F.when(letters > power, letter).otherwise(F.lit("")))
+    return F.concat(*out)
