@@ -302,7 +302,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def grown_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Logs whose latest delivery carries frames the first lacks."""
-    return batch_run.grown_redeliveries(load_tables(spark, folder).log_files)
+    return ingest.grown_redeliveries(load_tables(spark, folder).log_files)
 
 
 def calibration_gaps(spark: SparkSession, folder: str) -> DataFrame:
