@@ -30,26 +30,26 @@ _MAX_LABEL_LETTERS = 7
 def comparable(field: Column) -> Column:
     """Comparison key of one setting: numbers by value (``2`` equals ``2.000``), other text as is.
 
-    Nulls stay null, so null equals null and differs from any value in grouping and joins.
+    Numbers become ``n:`` and their value's text, other values ``t:`` and the text; nulls stay
+    null, so null equals null and differs from any value in grouping and joins.
     """
-    numeric = field.rlike(NUMBER)
-    return F.struct(
-        F.when(numeric, field.cast("double")).alias("num"),
-        F.when(~numeric, field).alias("text"),
-    )
+    as_number = F.concat(F.lit("n:"), (field.cast("double") + F.lit(0.0)).cast("string"))
+    return F.when(field.rlike(NUMBER), as_number).otherwise(F.concat(F.lit("t:"), field))
 
 
 def settings_key(prefix: str = "") -> Column:
-    """Struct of the comparison keys of the 22 group-defining fields."""
-    return F.struct(*[comparable(F.col(prefix + name)).alias(name) for name in GROUP_FIELDS])
+    """Array of the comparison keys of the 22 group-defining fields.
+
+    One small lambda over an array keeps the expression, and its generated code, compact.
+    """
+    return F.transform(F.array(*[F.col(prefix + name) for name in GROUP_FIELDS]), comparable)
 
 
 def group_label(index: Column) -> Column:
     """Label of a zero-based group index: a..z, then aa, ab, ... (index 26 is ``aa``).
 
     Labels with L letters follow all shorter ones, so an index past the 26 + 26**2 + ... labels of
-    fewer letters is written as L base-26 digits of what remains.  Every letter is a fixed-size
-    expression of the index.
+    fewer letters is written as L base-26 digits of what remains.
     """
     i = index.cast("long")
     sizes = [26**k for k in range(1, _MAX_LABEL_LETTERS + 1)]
@@ -59,9 +59,9 @@ def group_label(index: Column) -> Column:
     letters = reduce(lambda acc, k: acc + F.when(i >= starts[k], F.lit(1)).otherwise(F.lit(0)),
                      range(len(starts)), F.lit(1))
     rest = i - shorter
-    out = []
-    for power in reversed(range(_MAX_LABEL_LETTERS)):
-        digit = F.pmod(F.floor(rest / F.lit(26**power)), F.lit(26))
-        letter = F.lit(_ALPHABET).substr(digit + 1, F.lit(1))
-        out.append(F.when(letters > power, letter).otherwise(F.lit("")))
-    return F.concat(*out)
+
+    def letter(power: Column) -> Column:
+        digit = F.pmod(F.floor(rest / F.pow(F.lit(26.0), power)), F.lit(26))
+        return F.lit(_ALPHABET).substr(digit + 1, F.lit(1))
+
+    return F.array_join(F.transform(F.sequence(letters - 1, F.lit(0), F.lit(-1)), letter), "")

@@ -15,7 +15,6 @@ from moorspark.functions.text import (
     is_blank,
     last_stamp,
     line_at,
-    numbered,
     split_lines,
     stamp_to_ts,
     starts_with_ci,
@@ -76,19 +75,19 @@ def is_2023_layout(lines: Column) -> Column:
 def frame_lines(logs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Every non-blank line at a frame position, parsed; ``ok`` marks good frames.
 
-    The header is lines 0-1 in the 2023 layout, else lines 0-3.  Header and blank lines are dropped
-    inside each log's line array, so only candidate frame lines are exploded into rows.  Columns
+    The header is lines 0-1 in the 2023 layout, else lines 0-3.  Lines are exploded with their
+    positions and filtered by plain column expressions, which stay inside generated code.  Columns
     named in ``carry`` are kept on every row.
     """
     keep = ["project", "rel_path", "seq_id", *(carry or [])]
     with_lines = logs.select(*keep, split_lines(F.col("content")).alias("_lines"))
     with_start = with_lines.select(
-        *keep, "_lines", F.when(is_2023_layout(F.col("_lines")), F.lit(2)).otherwise(F.lit(4)).alias("_start")
+        *keep, F.when(is_2023_layout(F.col("_lines")), F.lit(2)).otherwise(F.lit(4)).alias("_start"),
+        F.posexplode("_lines").alias("line_no", "line"),
     )
-    candidates = F.filter(
-        numbered(F.col("_lines")), lambda s: (s["line_no"] >= F.col("_start")) & ~is_blank(s["line"])
+    exploded = with_start.filter((F.col("line_no") >= F.col("_start")) & ~is_blank(F.col("line"))).select(
+        *keep, F.col("line_no").cast("long").alias("line_no"), "line"
     )
-    exploded = with_start.select(*keep, F.explode(candidates).alias("l")).select(*keep, "l.line_no", "l.line")
     comma = F.instr(F.col("line"), ",")
     token = F.when(comma > 0, F.substring_index(F.col("line"), ",", 1))
     payload = F.when(comma > 0, F.col("line").substr(comma + 1, F.length(F.col("line"))))
@@ -115,11 +114,14 @@ def acq_rows(logs: DataFrame) -> DataFrame:
     A 2023-layout line is first rewritten into the 2021 field layout.  Empty and missing fields are
     null; values stay text as written.
     """
-    lines = split_lines(F.col("content"))
-    found = F.filter(numbered(lines), lambda s: F.lower(s["line"]).contains("acq_conf"))
-    rows = logs.select(
-        "project", "rel_path", "seq_id", "seq_start",
-        is_2023_layout(lines).alias("_2023"), F.explode(found).alias("l"),
+    with_lines = logs.select("project", "rel_path", "seq_id", "seq_start", split_lines(F.col("content")).alias("_lines"))
+    rows = with_lines.select(
+        "project", "rel_path", "seq_id", "seq_start", is_2023_layout(F.col("_lines")).alias("_2023"),
+        F.posexplode("_lines").alias("_line_no", "_line"),
+    ).filter(F.lower(F.col("_line")).contains("acq_conf"))
+    rows = rows.select(
+        "project", "rel_path", "seq_id", "seq_start", "_2023",
+        F.struct(F.col("_line_no").cast("long").alias("line_no"), F.col("_line").alias("line")).alias("l"),
     )
     line = F.when(F.col("_2023"), migrate_acq_line(F.col("l.line"))).otherwise(F.col("l.line"))
     rows = rows.select("project", "rel_path", "seq_id", "seq_start", "l.line_no", F.split(line, ",").alias("_f"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -18,8 +19,10 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime.combine(value, dt.time()).isoformat()
     if isinstance(value, float):
         if math.isnan(value):
             return None

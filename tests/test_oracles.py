@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from moorspark import jobs
-from moorspark.operators import samples_sql
+from moorspark.operators import ingest_sql, reports_sql, samples_sql
 from moorspark.sources import logs_sql
 from tests.compare import assert_same
 
@@ -23,6 +23,19 @@ CASES = {
     "project_attributes": samples_sql.PROJECT_ATTRIBUTES_SQL,
     "sample_metadata": samples_sql.SAMPLE_METADATA_SQL,
     "time_coverage": samples_sql.TIME_COVERAGE_SQL,
+    "flatten_downloads": ingest_sql.FLATTEN_DOWNLOADS_SQL,
+    "ingest_downloads_skip": ingest_sql.INGEST_DOWNLOADS_SKIP_SQL,
+    "ingest_report": ingest_sql.INGEST_REPORT_SQL,
+    "changed_assets": ingest_sql.CHANGED_ASSETS_SQL,
+    "storage_by_download": ingest_sql.STORAGE_BY_DOWNLOAD_SQL,
+    "delivery_lag": ingest_sql.DELIVERY_LAG_SQL,
+    "sequence_durations": reports_sql.SEQUENCE_DURATIONS_SQL,
+    "duplicate_frame_lines": reports_sql.DUPLICATE_FRAME_LINES_SQL,
+    "busiest_seconds": reports_sql.BUSIEST_SECONDS_SQL,
+    "frames_per_day": reports_sql.FRAMES_PER_DAY_SQL,
+    "recording_gaps": reports_sql.RECORDING_GAPS_SQL,
+    "settings_change_points": reports_sql.SETTINGS_CHANGE_POINTS_SQL,
+    "config_runs": reports_sql.CONFIG_RUNS_SQL,
 }
 
 
