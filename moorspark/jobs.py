@@ -71,7 +71,7 @@ def scan_merged_frames(spark: SparkSession, folder: str) -> DataFrame:
     views = _views(spark, folder)
     out = run_folder(spark, "merged_logs")
     batch_run.write_merged_logs(views, out)
-    return batch_run.read_merged_frames(spark, out)
+    return batch_run.read_merged_frames(spark, f"{out}/files")
 
 
 # Projections and migration

@@ -17,11 +17,14 @@ from moorspark.operators import configs, ingest
 from moorspark.operators.quarantine import quarantine_rejects
 from moorspark.operators.vignettes import unmatched_samples
 from moorspark.plans.views import Views
+from moorspark.session import write_and_reload
 from moorspark.sinks.files import list_files, write_blob_files, write_line_files
 from moorspark.sources import images
 from moorspark.sources.logs import is_2023_layout
 
 SAMPLE_KEY = ["project", "config_label", "sample"]
+# Folder below the output root that holds the written files; tables and reports sit beside it.
+FILES = "files"
 RESULT_COLUMNS = ["project", "config_label", "sample", "bucket_start", "n_frames", "n_sequences", "n_images"]
 
 
@@ -154,10 +157,11 @@ def sample_results(views: Views) -> DataFrame:
 def run_resample(views: Views, out_root: str, resume: bool = False, persist: bool = True) -> DataFrame:
     """Run the whole re-sampling job into ``out_root``; return one row per sample.
 
-    Writes ``<project>/raw_<label>/<seq>_UsedForMerge/...`` copies, merged logs and images under
-    ``<project>/raw_<label>/<sample>/``, and the reports time_coverage, config_drift, rejects and
-    unmatched_samples as Parquet under ``reports/``.  With ``resume``, files already present with
-    their planned size are kept and only incomplete samples are written again.
+    Writes, below ``files/``, ``<project>/raw_<label>/<seq>_UsedForMerge/...`` copies and merged
+    logs and images under ``<project>/raw_<label>/<sample>/``; the reports time_coverage,
+    config_drift, rejects and unmatched_samples go as Parquet under ``reports/``.  With ``resume``,
+    files already present with their planned size are kept and only incomplete samples are written
+    again; the set of incomplete samples is fixed once, before anything is written.
     """
     spark = views.t.log_files.sparkSession
     if persist:
@@ -170,14 +174,18 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
         F.sum(F.octet_length("line") + 1).alias("length")
     )
     planned = planned_logs.unionByName(placements.select("project", *SAMPLE_KEY[1:], "path", "length"))
+    files_root = f"{out_root}/{FILES}"
     if resume:
-        existing = list_files(spark, out_root).withColumnRenamed("length", "_held")
+        existing = write_and_reload(
+            list_files(spark, files_root).withColumnRenamed("length", "_held"), f"{out_root}/tables/existing"
+        )
         status = planned.join(existing, "path", "left").withColumn(
             "_done", F.coalesce(F.col("_held") == F.col("length"), F.lit(False))
         )
         incomplete = status.groupBy(*SAMPLE_KEY).agg(F.min(F.col("_done").cast("int")).alias("_all")).filter(
             F.col("_all") == 0
         ).select(*SAMPLE_KEY)
+        incomplete = write_and_reload(incomplete, f"{out_root}/tables/incomplete")
         lines = lines.join(incomplete, SAMPLE_KEY, "left_semi")
         placements = placements.join(incomplete, SAMPLE_KEY, "left_semi")
         held = existing.select("path", "_held")
@@ -185,11 +193,11 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
             F.col("_held").isNull() | (F.col("_held") != F.col("length"))
         ).drop("_held")
 
-    write_blob_files(copies.select("path", "data"), out_root).write.mode("overwrite").parquet(
+    write_blob_files(copies.select("path", "data"), files_root).write.mode("overwrite").parquet(
         f"{out_root}/reports/written_copies"
     )
-    write_line_files(lines, out_root).write.mode("overwrite").parquet(f"{out_root}/reports/written_samples")
-    write_blob_files(placement_bytes(views, placements), out_root).write.mode("overwrite").parquet(
+    write_line_files(lines, files_root).write.mode("overwrite").parquet(f"{out_root}/reports/written_samples")
+    write_blob_files(placement_bytes(views, placements), files_root).write.mode("overwrite").parquet(
         f"{out_root}/reports/written_images"
     )
     reports = {
