@@ -37,13 +37,18 @@ class Views:
     def stamped_logs(self) -> DataFrame:
         return self.winning_logs.filter(F.col("seq_start").isNotNull())
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        return logs.log_lines(self.stamped_logs)
+
     @cached_property
     def frames(self) -> DataFrame:
-        return logs.parse_frames(self.stamped_logs)
+        parsed = logs.parse_frame_lines(self.lines).filter(F.col("ok"))
+        return parsed.select("project", "rel_path", "seq_id", "line_no", "token", "ts", "payload")
 
     @cached_property
     def acq(self) -> DataFrame:
-        return logs.acq_rows(self.stamped_logs)
+        return logs.settings_rows(self.lines)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -114,13 +119,15 @@ class Views:
     def persisted(self, folder: str) -> Views:
         """A copy whose parsed fact tables are written under ``folder`` and read back.
 
-        The frame, settings and sequence tables are parsed from the log text once; every later
-        stage of a job reads them from storage instead of re-running the parse.
+        The log text is read and split once, into the needed lines; frames, settings, groups and
+        sample frames are then derived from the written lines, and every later stage of a job reads
+        them from storage instead of re-running the parse.
         """
         copy = Views(self.t)
         copy.__dict__["sequences"] = write_and_reload(self.sequences, f"{folder}/sequences")
-        copy.__dict__["frames"] = write_and_reload(self.frames, f"{folder}/frames")
-        copy.__dict__["acq"] = write_and_reload(self.acq, f"{folder}/acq")
+        copy.__dict__["lines"] = write_and_reload(self.lines, f"{folder}/lines")
+        copy.__dict__["frames"] = write_and_reload(copy.frames, f"{folder}/frames")
+        copy.__dict__["acq"] = write_and_reload(copy.acq, f"{folder}/acq")
         copy.__dict__["groups"] = write_and_reload(copy.groups, f"{folder}/groups")
         copy.__dict__["sample_frames"] = write_and_reload(copy.sample_frames, f"{folder}/sample_frames")
         return copy

@@ -72,22 +72,31 @@ def is_2023_layout(lines: Column) -> Column:
     return F.coalesce(starts_with_ci(line_at(lines, 1), "ACQ"), F.lit(False))
 
 
-def frame_lines(logs: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Every non-blank line at a frame position, parsed; ``ok`` marks good frames.
+def log_lines(logs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The lines of each log that later steps need, exploded once with their positions.
 
-    The header is lines 0-1 in the 2023 layout, else lines 0-3.  Lines are exploded with their
-    positions and filtered by plain column expressions, which stay inside generated code.  Columns
-    named in ``carry`` are kept on every row.
+    Keeps non-blank lines at frame positions (after lines 0-1 in the 2023 layout, else lines 0-3)
+    and every line containing ``ACQ_CONF`` in any case, flagged ``is_frame`` and ``is_acq``.  Frames
+    and settings both derive from this one pass over the log text.
     """
-    keep = ["project", "rel_path", "seq_id", *(carry or [])]
+    keep = ["project", "rel_path", "seq_id", "seq_start", *(carry or [])]
     with_lines = logs.select(*keep, split_lines(F.col("content")).alias("_lines"))
-    with_start = with_lines.select(
-        *keep, F.when(is_2023_layout(F.col("_lines")), F.lit(2)).otherwise(F.lit(4)).alias("_start"),
-        F.posexplode("_lines").alias("line_no", "line"),
+    exploded = with_lines.select(
+        *keep, is_2023_layout(F.col("_lines")).alias("is_2023"), F.posexplode("_lines").alias("_pos", "line")
     )
-    exploded = with_start.filter((F.col("line_no") >= F.col("_start")) & ~is_blank(F.col("line"))).select(
-        *keep, F.col("line_no").cast("long").alias("line_no"), "line"
+    start = F.when(F.col("is_2023"), F.lit(2)).otherwise(F.lit(4))
+    flagged = exploded.select(
+        *keep, "is_2023", F.col("_pos").cast("long").alias("line_no"), "line",
+        ((F.col("_pos") >= start) & ~is_blank(F.col("line"))).alias("is_frame"),
+        F.lower(F.col("line")).contains("acq_conf").alias("is_acq"),
     )
+    return flagged.filter(F.col("is_frame") | F.col("is_acq"))
+
+
+def parse_frame_lines(lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Frame-position lines of ``log_lines`` parsed into token, payload and time; ``ok`` marks good ones."""
+    keep = ["project", "rel_path", "seq_id", *(carry or [])]
+    exploded = lines.filter(F.col("is_frame")).select(*keep, "line_no", "line")
     comma = F.instr(F.col("line"), ",")
     token = F.when(comma > 0, F.substring_index(F.col("line"), ",", 1))
     payload = F.when(comma > 0, F.col("line").substr(comma + 1, F.length(F.col("line"))))
@@ -96,6 +105,11 @@ def frame_lines(logs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     return parsed.withColumn("ok", F.col("ts").isNotNull())
 
 
+def frame_lines(logs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Every non-blank line at a frame position of the given logs, parsed; ``ok`` marks good frames."""
+    return parse_frame_lines(log_lines(logs, carry), carry)
+
+
 def parse_frames(logs: DataFrame) -> DataFrame:
     """Frame rows of the given logs, keeping file order through ``line_no``."""
     return frame_lines(logs).filter(F.col("ok")).select(
@@ -108,28 +122,24 @@ def scan_frames(log_files: DataFrame) -> DataFrame:
     return parse_frames(stamped_logs(log_files))
 
 
-def acq_rows(logs: DataFrame) -> DataFrame:
-    """One row per line containing ``ACQ_CONF`` in any case, split into the 23 setting fields.
+def settings_rows(lines: DataFrame) -> DataFrame:
+    """Settings lines of ``log_lines`` split into the 23 fields; 2023-layout lines rewritten first.
 
-    A 2023-layout line is first rewritten into the 2021 field layout.  Empty and missing fields are
-    null; values stay text as written.
+    Empty and missing fields are null; values stay text as written.
     """
-    with_lines = logs.select("project", "rel_path", "seq_id", "seq_start", split_lines(F.col("content")).alias("_lines"))
-    rows = with_lines.select(
-        "project", "rel_path", "seq_id", "seq_start", is_2023_layout(F.col("_lines")).alias("_2023"),
-        F.posexplode("_lines").alias("_line_no", "_line"),
-    ).filter(F.lower(F.col("_line")).contains("acq_conf"))
-    rows = rows.select(
-        "project", "rel_path", "seq_id", "seq_start", "_2023",
-        F.struct(F.col("_line_no").cast("long").alias("line_no"), F.col("_line").alias("line")).alias("l"),
-    )
-    line = F.when(F.col("_2023"), migrate_acq_line(F.col("l.line"))).otherwise(F.col("l.line"))
-    rows = rows.select("project", "rel_path", "seq_id", "seq_start", "l.line_no", F.split(line, ",").alias("_f"))
+    acq = lines.filter(F.col("is_acq"))
+    line = F.when(F.col("is_2023"), migrate_acq_line(F.col("line"))).otherwise(F.col("line"))
+    rows = acq.select("project", "rel_path", "seq_id", "seq_start", "line_no", F.split(line, ",").alias("_f"))
     fields = [F.nullif(F.try_element_at(F.col("_f"), F.lit(i + 1)), F.lit("")).alias(name)
               for i, name in enumerate(ACQ_FIELDS)]
     return rows.select("project", "rel_path", "seq_id", "seq_start", "line_no", *fields)
 
 
+def acq_rows(logs: DataFrame) -> DataFrame:
+    """One row per line containing ``ACQ_CONF`` in any case, split into the 23 setting fields."""
+    return settings_rows(log_lines(logs))
+
+
 def scan_acq_config(log_files: DataFrame) -> DataFrame:
     """Settings lines of every stamped sequence log as 23 named text fields."""
     return acq_rows(stamped_logs(log_files))
