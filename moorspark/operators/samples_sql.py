@@ -183,3 +183,67 @@ TIME_COVERAGE_SQL = select_from(
        strftime(max(seq_start), '%Y-%m-%d %H:%M:%S') AS last_start, count(*) AS n_sequences
        FROM sequences WHERE seq_start IS NOT NULL GROUP BY project""",
 )
+
+_DRIFT_VALUES = "\n  UNION ALL\n".join(
+    f"""  SELECT k.project, '{n}' AS setting, k.rel_path, k.seq_id, a.{n} AS value,
+         CASE WHEN regexp_matches(a.{n}, '{_NUMBER}') THEN 'n:' || CAST(CAST(a.{n} AS DOUBLE) AS VARCHAR)
+              ELSE 't:' || a.{n} END AS k
+  FROM kept k JOIN last_acq a ON k.project = a.project AND k.rel_path = a.rel_path WHERE a.{n} IS NOT NULL"""
+    for n in GROUP_FIELDS
+)
+CONFIG_DRIFT_SQL = select_from(
+    GROUPS_CTE,
+    f""", setting_values AS (
+{_DRIFT_VALUES}
+       ),
+       drifting AS (SELECT project, setting FROM setting_values GROUP BY project, setting HAVING count(DISTINCT k) > 1)
+       SELECT v.project, v.setting, v.rel_path, v.seq_id, v.value
+       FROM setting_values v JOIN drifting d ON v.project = d.project AND v.setting = d.setting""",
+)
+SAMPLE_FRAME_RATE_SQL = select_from(
+    RESAMPLE_CTE,
+    """SELECT f.project, f.config_label, f.sample, count(*) AS n_frames,
+       date_diff('microsecond', min(f.ts), max(f.ts)) / 1000000.0 AS span_s,
+       count(*) / s.step_hours AS frames_per_hour,
+       date_diff('microsecond', min(f.ts), max(f.ts)) / 1000000.0 / (s.step_hours * 3600) AS fill
+       FROM sample_frames f JOIN steps s ON f.project = s.project AND f.config_label = s.config_label
+       GROUP BY f.project, f.config_label, f.sample, s.step_hours""",
+)
+STEP_SWEEP_SQL = select_from(
+    RESAMPLE_CTE,
+    """, swept AS (
+         SELECT f.project, g.config_label, f.ts, d.start_at, unnest([0.5, 1.0, 6.0, 24.0]) AS step_hours
+         FROM frames f
+         JOIN groups g ON f.project = g.project AND f.rel_path = g.rel_path
+         JOIN deployments d ON f.project = d.project
+       ),
+       offsets_by_step AS (
+         SELECT project, config_label, step_hours, date_diff('microsecond', start_at, ts) AS off,
+                CAST(trunc(step_hours * 3600000000) AS BIGINT) AS step_us
+         FROM swept
+       ),
+       per_bucket AS (
+         SELECT project, config_label, step_hours,
+                CASE WHEN off >= 0 THEN off // step_us ELSE -((-off) // step_us) END AS b, count(*) AS n
+         FROM offsets_by_step GROUP BY ALL
+       )
+       SELECT project, config_label, step_hours, count(*) AS n_samples, min(n) AS min_frames, max(n) AS max_frames,
+              sum(n) / count(*) AS mean_frames
+       FROM per_bucket GROUP BY project, config_label, step_hours""",
+)
+CALIBRATION_GAPS_SQL = select_from(
+    DIMENSIONS_CTE,
+    """SELECT d.project, x.field
+       FROM deployments d
+       LEFT JOIN calibration k ON d.project = k.project
+       LEFT JOIN cruises c ON d.project = c.project
+       LEFT JOIN attributes a ON d.project = a.project,
+       LATERAL (SELECT unnest([
+         CASE WHEN k.pixelsize IS NULL THEN 'pixelsize' END, CASE WHEN k.exp IS NULL THEN 'exp' END,
+         CASE WHEN k.volimage IS NULL THEN 'volimage' END, CASE WHEN k.aa IS NULL THEN 'aa' END,
+         CASE WHEN coalesce(c.cruise, 'UNKNOWN') = 'UNKNOWN' THEN 'cruise' END,
+         CASE WHEN d.latitude IS NULL THEN 'latitude' END, CASE WHEN d.longitude IS NULL THEN 'longitude' END,
+         CASE WHEN a.constantdepth IS NULL THEN 'constantdepth' END,
+         CASE WHEN a.stationid IS NULL THEN 'stationid' END]) AS field) x
+       WHERE x.field IS NOT NULL""",
+)

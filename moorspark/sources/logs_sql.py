@@ -91,3 +91,78 @@ SCAN_SEQUENCES_SQL = select_from(
     SEQUENCES_CTE, "SELECT project, rel_path, download, day, seq_id, seq_start FROM sequences"
 )
 SCAN_FRAMES_SQL = select_from(FRAMES_CTE, "SELECT * FROM frames")
+
+# Header lines and layout of every delivered sequence log, stamped or not (extract_headers).
+HEADERS_CTE = SEQUENCES_CTE + r""",
+all_arrays AS (
+  SELECT project, rel_path,
+         string_split_regex(content, '\r\n|\r|\n') AS parts,
+         CASE WHEN content = '' OR regexp_matches(content, '[\r\n]$') THEN 1 ELSE 0 END AS drop_last
+  FROM sequences
+),
+all_lines AS (
+  SELECT project, rel_path, parts[1:len(parts) - drop_last] AS lines FROM all_arrays
+),
+headers AS (
+  SELECT project, rel_path,
+    coalesce(list_filter(lines, lambda x: prefix(lower(x), 'hw'))[-1], '') AS hw,
+    coalesce(list_filter(lines, lambda x: prefix(lower(x), 'acq'))[-1], '') AS acq,
+    coalesce(list_filter(lines, lambda x: NOT prefix(lower(x), 'hw') AND NOT prefix(lower(x), 'acq')
+                                          AND contains(x, ';'))[-1], '') AS sep,
+    CASE WHEN coalesce(prefix(lower(lines[2]), 'acq'), false) THEN '2023'
+         WHEN coalesce(prefix(lower(lines[3]), 'acq'), false) THEN '2021' ELSE 'other' END AS layout,
+    CAST(len(lines) AS BIGINT) AS n_lines
+  FROM all_lines
+)"""
+
+EXTRACT_HEADERS_SQL = select_from(HEADERS_CTE, "SELECT * FROM headers")
+MIGRATE_HW_HEADER_SQL = select_from(
+    HEADERS_CTE,
+    """SELECT project, rel_path, hw AS hw_in,
+       CASE WHEN len(h) >= 13
+            THEN array_to_string(list_concat(h[1:7], ['0'], h[8:13], ['193.49.112.100'], h[14:len(h)]), ',')
+            ELSE hw END AS hw_out
+       FROM (SELECT *, string_split(hw, ',') AS h FROM headers WHERE layout = '2023')""",
+)
+MIGRATE_ACQ_HEADER_SQL = select_from(
+    HEADERS_CTE,
+    """SELECT project, rel_path, acq AS acq_in,
+       CASE WHEN len(a) >= 16
+            THEN array_to_string(list_concat(a[1:5], ['1'], a[6:9], ['10'], a[10:16], ['0'], a[17:len(a) - 5],
+                                             a[len(a) - 1:len(a)]), ',')
+            ELSE acq END AS acq_out
+       FROM (SELECT *, string_split(acq, ',') AS a FROM headers WHERE layout = '2023')""",
+)
+
+
+def frames_of(source: str, carry: str) -> str:
+    """CTEs ``<source>_lines`` and ``<source>_frames``: frame rows of the logs in CTE ``source``.
+
+    ``source`` has ``content`` and the columns named in ``carry`` (comma-separated); lines and
+    tokens are parsed as in ``FRAMES_CTE``.
+    """
+    return rf""",
+{source}_arrays AS (
+  SELECT {carry}, string_split_regex(content, '\r\n|\r|\n') AS parts,
+         CASE WHEN content = '' OR regexp_matches(content, '[\r\n]$') THEN 1 ELSE 0 END AS drop_last
+  FROM {source}
+),
+{source}_lines AS (
+  SELECT {carry}, coalesce(lower(substr(lines[2], 1, 3)) = 'acq', false) AS is_2023, i AS line_no,
+         lines[i + 1] AS line
+  FROM (SELECT {carry}, parts[1:len(parts) - drop_last] AS lines FROM {source}_arrays), unnest(range(len(lines))) AS r(i)
+),
+{source}_frames AS (
+  SELECT * FROM (
+    SELECT {carry}, line_no,
+      CASE WHEN regexp_matches(token, '^[0-9]{{8}}-[0-9]{{6}}(-[0-9]{{1,6}})?$')
+                AND CAST(substr(token, 14, 2) AS INTEGER) < 60
+           THEN try_strptime(substr(token, 1, 15), '%Y%m%d-%H%M%S')
+                + to_microseconds(CASE WHEN length(token) > 15
+                                       THEN CAST(rpad(substr(token, 17), 6, '0') AS BIGINT) ELSE 0 END)
+      END AS ts
+    FROM (SELECT *, CASE WHEN strpos(line, ',') > 0 THEN split_part(line, ',', 1) END AS token
+          FROM {source}_lines
+          WHERE line_no >= CASE WHEN is_2023 THEN 2 ELSE 4 END AND NOT regexp_matches(line, '^\s*$'))
+  ) WHERE ts IS NOT NULL
+)"""

@@ -36,6 +36,19 @@ CASES = {
     "recording_gaps": reports_sql.RECORDING_GAPS_SQL,
     "settings_change_points": reports_sql.SETTINGS_CHANGE_POINTS_SQL,
     "config_runs": reports_sql.CONFIG_RUNS_SQL,
+    "extract_headers": logs_sql.EXTRACT_HEADERS_SQL,
+    "migrate_hw_header": logs_sql.MIGRATE_HW_HEADER_SQL,
+    "migrate_acq_header": logs_sql.MIGRATE_ACQ_HEADER_SQL,
+    "ingest_downloads_overwrite": ingest_sql.INGEST_DOWNLOADS_OVERWRITE_SQL,
+    "ingest_downloads_replace": ingest_sql.INGEST_DOWNLOADS_REPLACE_SQL,
+    "ingest_replay_by_day": ingest_sql.INGEST_REPLAY_BY_DAY_SQL,
+    "route_sequences": ingest_sql.ROUTE_SEQUENCES_SQL,
+    "duplicate_deliveries": ingest_sql.DUPLICATE_DELIVERIES_SQL,
+    "grown_redeliveries": ingest_sql.GROWN_REDELIVERIES_SQL,
+    "config_drift": samples_sql.CONFIG_DRIFT_SQL,
+    "sample_frame_rate": samples_sql.SAMPLE_FRAME_RATE_SQL,
+    "step_sweep": samples_sql.STEP_SWEEP_SQL,
+    "calibration_gaps": samples_sql.CALIBRATION_GAPS_SQL,
 }
 
 
