@@ -4,7 +4,7 @@ Built on the log chains of ``moorspark.sources.logs_sql``; the tables are views
 """
 
 from moorspark.functions.settings import ACQ_FIELDS, GROUP_FIELDS
-from moorspark.sources.logs_sql import ACQ_CTE, select_from
+from moorspark.sources.logs_sql import ACQ_CTE, HEADERS_PART, acq_out, hw_out, select_from
 
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _LETTERS = 7
@@ -247,3 +247,42 @@ CALIBRATION_GAPS_SQL = select_from(
          CASE WHEN a.stationid IS NULL THEN 'stationid' END]) AS field) x
        WHERE x.field IS NOT NULL""",
 )
+
+# Lines of every merged sample log (write_samples).
+MERGED_CTE = RESAMPLE_CTE + HEADERS_PART + rf""",
+header_sources AS (
+  SELECT project, config_label, coalesce(list_sort(list(rel_path))[2], list_sort(list(rel_path))[1]) AS rel_path
+  FROM groups GROUP BY project, config_label
+),
+group_headers AS (
+  SELECT s.project, s.config_label,
+         CASE WHEN h.layout = '2023' THEN {hw_out("h.hw")} ELSE h.hw END AS hw,
+         CASE WHEN h.layout = '2023' THEN {acq_out("h.acq")} ELSE h.acq END AS acq
+  FROM header_sources s JOIN headers h ON s.project = h.project AND s.rel_path = h.rel_path
+),
+sample_lines AS (
+  SELECT f.project, f.config_label, f.sample, f.token,
+         f.token || ',' || p.payload AS text,
+         row_number() OVER (PARTITION BY f.project, f.config_label, f.sample ORDER BY f.rel_path, f.line_no) - 1 AS k
+  FROM sample_frames f JOIN frames p ON f.project = p.project AND f.rel_path = p.rel_path AND f.line_no = p.line_no
+),
+merged_lines AS (
+  SELECT s.project, s.config_label, s.sample, x.line_no, x.line
+  FROM (SELECT DISTINCT project, config_label, sample FROM sample_frames) s
+  JOIN group_headers g ON s.project = g.project AND s.config_label = g.config_label,
+  LATERAL (SELECT unnest([0, 1, 2]) AS line_no, unnest([g.hw, '', g.acq]) AS line) x
+  UNION ALL
+  SELECT project, config_label, sample, 3 + 2 * k, '' FROM sample_lines
+  UNION ALL
+  SELECT project, config_label, sample, 4 + 2 * k, text FROM sample_lines
+)"""
+
+WRITE_SAMPLES_SQL = select_from(
+    MERGED_CTE,
+    """SELECT project, config_label, sample, 'raw_' || config_label || '/' || sample || '/' || sample || '_data.txt'
+       AS path, CAST(line_no AS BIGINT) AS line_no, line FROM merged_lines""",
+)
+SCAN_MERGED_FRAMES_SQL = select_from(
+    MERGED_CTE,
+    """SELECT project, config_label, sample, CAST(4 + 2 * k AS BIGINT) AS line_no, token FROM sample_lines""",
+)

@@ -92,8 +92,9 @@ SCAN_SEQUENCES_SQL = select_from(
 )
 SCAN_FRAMES_SQL = select_from(FRAMES_CTE, "SELECT * FROM frames")
 
-# Header lines and layout of every delivered sequence log, stamped or not (extract_headers).
-HEADERS_CTE = SEQUENCES_CTE + r""",
+# Header lines and layout of every delivered sequence log, stamped or not (extract_headers);
+# appended to any chain that holds ``sequences``.
+HEADERS_PART = r""",
 all_arrays AS (
   SELECT project, rel_path,
          string_split_regex(content, '\r\n|\r|\n') AS parts,
@@ -115,6 +116,23 @@ headers AS (
   FROM all_lines
 )"""
 
+HEADERS_CTE = SEQUENCES_CTE + HEADERS_PART
+
+
+def hw_out(hw: str) -> str:
+    """SQL for the 2021-layout form of a 2023-layout HW line."""
+    h = f"string_split({hw}, ',')"
+    return (f"CASE WHEN len({h}) >= 13 THEN array_to_string(list_concat(({h})[1:7], ['0'], ({h})[8:13], "
+            f"['193.49.112.100'], ({h})[14:len({h})]), ',') ELSE {hw} END")
+
+
+def acq_out(acq: str) -> str:
+    """SQL for the 2021-layout form of a 2023-layout ACQ line."""
+    a = f"string_split({acq}, ',')"
+    return (f"CASE WHEN len({a}) >= 16 THEN array_to_string(list_concat(({a})[1:5], ['1'], ({a})[6:9], ['10'], "
+            f"({a})[10:16], ['0'], ({a})[17:len({a}) - 5], ({a})[len({a}) - 1:len({a})]), ',') ELSE {acq} END")
+
+
 EXTRACT_HEADERS_SQL = select_from(HEADERS_CTE, "SELECT * FROM headers")
 MIGRATE_HW_HEADER_SQL = select_from(
     HEADERS_CTE,
@@ -166,3 +184,30 @@ def frames_of(source: str, carry: str) -> str:
           WHERE line_no >= CASE WHEN is_2023 THEN 2 ELSE 4 END AND NOT regexp_matches(line, '^\s*$'))
   ) WHERE ts IS NOT NULL
 )"""
+
+MIGRATE_LOGS_SQL = rf"""
+WITH files AS (
+  SELECT DISTINCT project, download, day, rel_path, content FROM log_files
+),
+split AS (
+  SELECT *, string_split_regex(content, '\r\n|\r|\n') AS parts,
+         CASE WHEN content = '' OR regexp_matches(content, '[\r\n]$') THEN 1 ELSE 0 END AS drop_last
+  FROM files
+),
+layouts AS (
+  SELECT project, download, day, rel_path, content, lines,
+         suffix(rel_path, '_data.txt') AS is_log,
+         coalesce(prefix(lower(lines[2]), 'acq'), false) AS is_2023,
+         coalesce(list_filter(lines, lambda x: prefix(lower(x), 'hw'))[-1], '') AS hw,
+         coalesce(list_filter(lines, lambda x: prefix(lower(x), 'acq'))[-1], '') AS acq
+  FROM (SELECT *, parts[1:len(parts) - drop_last] AS lines FROM split)
+)
+SELECT project, download, day, rel_path,
+       CASE WHEN is_log AND is_2023 THEN 'migrated' WHEN is_log THEN 'unchanged' ELSE 'skipped' END AS status,
+       CASE WHEN is_log AND is_2023 THEN regexp_replace(rel_path, '_data\.txt$', '_data_2023format.txt') END
+         AS archive_path,
+       CASE WHEN is_log AND is_2023
+            THEN array_to_string(list_concat([{hw_out("hw")}, '', {acq_out("acq")}, ''], lines[3:len(lines)]), chr(10))
+                 || chr(10)
+            ELSE content END AS content_out
+FROM layouts"""

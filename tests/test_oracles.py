@@ -49,6 +49,9 @@ CASES = {
     "sample_frame_rate": samples_sql.SAMPLE_FRAME_RATE_SQL,
     "step_sweep": samples_sql.STEP_SWEEP_SQL,
     "calibration_gaps": samples_sql.CALIBRATION_GAPS_SQL,
+    "migrate_logs": logs_sql.MIGRATE_LOGS_SQL,
+    "write_samples": samples_sql.WRITE_SAMPLES_SQL,
+    "scan_merged_frames": samples_sql.SCAN_MERGED_FRAMES_SQL,
 }
 
 
