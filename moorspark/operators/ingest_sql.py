@@ -163,3 +163,21 @@ SELECT s.project, s.rel_path, s.first_frames, s.last_frames,
          AND f.copy = 'last' AND f.line_no > coalesce(s.first_end, -1)) AS extra_first_ts
 FROM stats s WHERE s.last_frames > s.first_frames"""
 )
+
+# Logs delivered again with other content, the final state of the streamed flags (stream_late_redeliveries).
+LATE_REDELIVERIES_SQL = """
+WITH copies AS (
+  SELECT DISTINCT project, rel_path, download, day, download || '/' || day AS delivery, content FROM log_files
+  WHERE suffix(rel_path, '_data.txt') AND day IS NOT NULL
+),
+firsts AS (
+  SELECT project, rel_path, arg_min(delivery, download || chr(1) || day) AS first_delivery,
+         arg_min(content, download || chr(1) || day) AS first_content, min(download || chr(1) || day) AS first_key
+  FROM copies GROUP BY project, rel_path
+)
+SELECT c.project, c.rel_path, f.first_delivery,
+       arg_min(c.delivery, c.download || chr(1) || c.day) AS changed_delivery,
+       arg_min(prefix(c.content, f.first_content), c.download || chr(1) || c.day) AS grew
+FROM copies c JOIN firsts f ON c.project = f.project AND c.rel_path = f.rel_path
+WHERE c.download || chr(1) || c.day > f.first_key AND c.content <> f.first_content
+GROUP BY c.project, c.rel_path, f.first_delivery"""

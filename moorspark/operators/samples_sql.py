@@ -286,3 +286,10 @@ SCAN_MERGED_FRAMES_SQL = select_from(
     MERGED_CTE,
     """SELECT project, config_label, sample, CAST(4 + 2 * k AS BIGINT) AS line_no, token FROM sample_lines""",
 )
+
+# Frames per sample, the final state of the streamed counts (stream_sample_counts).
+SAMPLE_COUNTS_SQL = select_from(
+    RESAMPLE_CTE,
+    """SELECT project, config_label, bucket_index, min(bucket_start) AS bucket_start, count(*) AS n_frames
+       FROM sample_frames GROUP BY project, config_label, bucket_index""",
+)

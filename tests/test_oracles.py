@@ -52,6 +52,10 @@ CASES = {
     "migrate_logs": logs_sql.MIGRATE_LOGS_SQL,
     "write_samples": samples_sql.WRITE_SAMPLES_SQL,
     "scan_merged_frames": samples_sql.SCAN_MERGED_FRAMES_SQL,
+    "stream_frame_ingest": logs_sql.SCAN_FRAMES_SQL,
+    "stream_ingest_skip": ingest_sql.INGEST_DOWNLOADS_SKIP_SQL,
+    "stream_sample_counts": samples_sql.SAMPLE_COUNTS_SQL,
+    "stream_late_redeliveries": ingest_sql.LATE_REDELIVERIES_SQL,
 }
 
 
