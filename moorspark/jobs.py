@@ -226,7 +226,7 @@ def mooring_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every bad frame line, unstamped or short log and unreadable archive, written as a table."""
     views = _views(spark, folder)
-    bad = images.bad_archives(views.t.image_files)
+    bad = views.bad_archives
     rejects = quarantine.quarantine_rejects(views.winning_logs, bad).select(*quarantine.REJECT_COLUMNS)
     path = run_folder(spark, "rejects")
     rejects.write.mode("overwrite").parquet(path)

@@ -203,7 +203,7 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
     reports = {
         "time_coverage": configs.time_coverage(views.sequences),
         "config_drift": configs.config_drift(views.kept, views.acq),
-        "rejects": quarantine_rejects(views.winning_logs, images.bad_archives(views.t.image_files)),
+        "rejects": quarantine_rejects(views.winning_logs, views.bad_archives),
         "unmatched_samples": unmatched_samples(views.summary, views.matches_by_second),
     }
     for name, report in reports.items():

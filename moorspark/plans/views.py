@@ -76,9 +76,18 @@ class Views:
         return resample.sample_summary(self.sample_frames)
 
     # Images
+    @cached_property
+    def members(self) -> DataFrame:
+        """Archive members without their bytes, and one row per unreadable archive."""
+        return images.archive_members(self.t.image_files)
+
     @cached_property
     def expanded(self) -> DataFrame:
-        return images.expand_archives(self.t.image_files)
+        return images.expand_archives(self.t.image_files, members=self.members)
+
+    @cached_property
+    def bad_archives(self) -> DataFrame:
+        return images.bad_archives(self.t.image_files, members=self.members)
 
     @cached_property
     def index(self) -> DataFrame:
@@ -121,7 +130,8 @@ class Views:
 
         The log text is read and split once, into the needed lines; frames, settings, groups and
         sample frames are then derived from the written lines, and every later stage of a job reads
-        them from storage instead of re-running the parse.
+        them from storage instead of re-running the parse.  Archives are opened once: their member
+        list (names and sizes, no bytes), the vignette index and the image matches are stored too.
         """
         copy = Views(self.t)
         copy.__dict__["sequences"] = write_and_reload(self.sequences, f"{folder}/sequences")
@@ -130,4 +140,7 @@ class Views:
         copy.__dict__["acq"] = write_and_reload(copy.acq, f"{folder}/acq")
         copy.__dict__["groups"] = write_and_reload(copy.groups, f"{folder}/groups")
         copy.__dict__["sample_frames"] = write_and_reload(copy.sample_frames, f"{folder}/sample_frames")
+        copy.__dict__["members"] = write_and_reload(self.members, f"{folder}/archive_members")
+        copy.__dict__["index"] = write_and_reload(copy.index, f"{folder}/index")
+        copy.__dict__["matches_by_second"] = write_and_reload(copy.matches_by_second, f"{folder}/matches")
         return copy

@@ -78,23 +78,30 @@ def archive_members(image_files: DataFrame, keep_bytes: bool = False) -> DataFra
     return archives.mapInPandas(_expand(keep_bytes), MEMBER_SCHEMA)
 
 
-def bad_archives(image_files: DataFrame) -> DataFrame:
-    """Distinct (project, archive path) of archives that cannot be read."""
-    members = archive_members(image_files)
+def bad_archives(image_files: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Distinct (project, archive path) of archives that cannot be read.
+
+    ``members`` may be the result of ``archive_members`` computed once for several uses.
+    """
+    members = archive_members(image_files) if members is None else members
     return members.filter(~F.col("readable")).select("project", "rel_path").distinct()
 
 
-def expand_archives(image_files: DataFrame, keep_bytes: bool = False) -> DataFrame:
+def expand_archives(
+    image_files: DataFrame, keep_bytes: bool = False, members: DataFrame | None = None
+) -> DataFrame:
     """Loose images and archive members as one file table, a member replacing a loose file.
 
     One row per (project, download, day, rel_path); ``source`` is ``loose`` or ``archive``.
+    ``members`` may be the result of ``archive_members`` computed once for several uses.
     """
     loose = image_files.filter(~F.col("rel_path").endswith(".zip")).select(
         "project", "download", "day", "rel_path", "length",
         (F.col("content") if keep_bytes else F.lit(None).cast("binary")).alias("content"),
         F.lit("loose").alias("source"), F.lit(None).cast("string").alias("archive_path"),
     )
-    members = archive_members(image_files, keep_bytes).filter(F.col("readable")).select(
+    members = archive_members(image_files, keep_bytes) if members is None else members
+    members = members.filter(F.col("readable")).select(
         "project", "download", "day", "rel_path", "length", "content",
         F.lit("archive").alias("source"), "archive_path",
     )
