@@ -1,16 +1,18 @@
-"""Incremental maintenance of per-project results over streamed deliveries.
+"""Incremental maintenance of keyed results over streamed deliveries.
 
-Every result of this package is keyed by project, and a project's result depends only on that
-project's rows.  A streaming query therefore:
+Every result of this package is keyed: by log, by download entry or by project, and the rows of
+one key depend only on the delivered rows of that key (and on the fixed tables of its project).
+A streaming query therefore:
 
 1. appends each micro-batch's delivered rows to a store, one folder per batch id, overwritten if
    the batch is replayed after a restart (so a replay never duplicates rows);
-2. recomputes the batch job for the projects the micro-batch touched only, from the store;
-3. writes that result as the projects' snapshot for the batch id.
+2. recomputes the batch job for the keys the micro-batch touched only, from their stored rows;
+3. writes that result as the keys' snapshot for the batch id.
 
-The current result is, for every project, its rows from the latest batch that touched it.  It
-depends only on the rows that have arrived, not on their order or batching, and equals the batch
-job on the whole tables once the stream has caught up.
+The current result is, for every key, its rows from the latest batch that touched it.  It depends
+only on the rows that have arrived, not on their order or batching, and equals the batch job on
+the whole tables once the stream has caught up.  The finer the key, the less each micro-batch
+recomputes: a new delivery of one log re-parses that log only, however large its project is.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,11 +86,14 @@ def stored_tables(store: DataFrame, static: dict[str, DataFrame]) -> Tables:
     return tables_from(spark, log_files=logs, image_files=images, **static)
 
 
-class ProjectSnapshots:
-    """A streaming job whose per-project results are recomputed from stored deliveries.
+class KeyedSnapshots:
+    """A streaming job whose keyed results are recomputed from the stored deliveries of each key.
 
-    ``compute`` maps input tables to a result with a ``project`` column; ``extra`` maps further
-    output names to such functions (for example a rejects table), kept the same way.
+    ``compute`` maps input tables to a result that carries the ``keys`` columns; ``extra`` maps
+    further output names to such functions (for example a rejects table), kept the same way.
+    ``keys`` start with ``project``; ``derived`` gives expressions over delivered rows for keys
+    that are not delivery columns (for example the download entry of ``rel_path``).  Fixed tables
+    are scoped by project.
     """
 
     def __init__(
@@ -98,27 +103,37 @@ class ProjectSnapshots:
         compute: Callable[[Tables], DataFrame],
         extra: dict[str, Callable[[Tables], DataFrame]] | None = None,
         on_batch: Callable[[DataFrame, Tables, int], None] | None = None,
+        keys: tuple[str, ...] = ("project",),
+        derived: dict[str, Column] | None = None,
     ):
+        if not keys or keys[0] != "project":
+            raise ValueError("keys must start with project")
         self.out = out_root.rstrip("/")
         self.static = static
         self.outputs = {"result": compute, **(extra or {})}
         self.on_batch = on_batch
+        self.keys = list(keys)
+        self.derived = dict(derived or {})
 
     def _schema(self, spark: SparkSession, name: str) -> T.StructType:
         empty = tables_from(spark, **{k: v.limit(0) for k, v in self.static.items()})
         return self.outputs[name](empty).schema
 
+    def _keyed(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.withColumns(self.derived) if self.derived else deliveries
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch and refresh the snapshots of the projects it touched."""
+        """Store one micro-batch and refresh the snapshots of the keys it touched."""
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{self.out}/store/batch={batch_id}")
         fresh = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{self.out}/store/batch={batch_id}")
-        touched = fresh.select("project").distinct()
+        touched = self._keyed(fresh).select(*self.keys).distinct()
         touched.write.mode("overwrite").parquet(f"{self.out}/touched/batch={batch_id}")
         touched = spark.read.parquet(f"{self.out}/touched/batch={batch_id}")
         store = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{self.out}/store")
-        scoped_store = store.join(touched, "project", "left_semi")
-        scoped_static = {k: v.join(touched, "project", "left_semi") for k, v in self.static.items()}
+        scoped_store = self._keyed(store).join(touched, self.keys, "left_semi").drop(*self.derived)
+        projects = touched.select("project").distinct()
+        scoped_static = {k: v.join(projects, "project", "left_semi") for k, v in self.static.items()}
         tables = stored_tables(scoped_store, scoped_static)
         for name, compute in self.outputs.items():
             compute(tables).write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
@@ -135,25 +150,32 @@ class ProjectSnapshots:
         )
         query.awaitTermination()
 
-    def current(self, spark: SparkSession, name: str = "result", baseline: DataFrame | None = None) -> DataFrame:
-        """Each project's rows from the latest batch that touched it.
+    def current(
+        self, spark: SparkSession, name: str = "result", columns: list[str] | None = None,
+        plus: DataFrame | None = None,
+    ) -> DataFrame:
+        """Each key's rows from the latest batch that touched it, as ``columns`` (all by default).
 
-        ``baseline`` supplies the rows of projects no batch has touched yet.
+        ``plus`` adds rows that no key owns, such as the raw catalog a skip-mode ingest starts from.
         """
         schema = self._schema(spark, name)
+        columns = columns or schema.names
+        key_fields = [T.StructField(k, T.StringType()) for k in self.keys]
         try:
-            touched = spark.read.parquet(f"{self.out}/touched")
+            touched = spark.read.schema(T.StructType([*key_fields, T.StructField("batch", T.IntegerType())])).parquet(
+                f"{self.out}/touched"
+            )
         except Exception:
-            touched = spark.createDataFrame([], "project string, batch int")
-        latest = touched.groupBy("project").agg(F.max("batch").alias("batch"))
+            touched = spark.createDataFrame([], T.StructType([*key_fields, T.StructField("batch", T.IntegerType())]))
+        latest = touched.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
         snapshot_schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
         try:
             snapshots = spark.read.schema(snapshot_schema).parquet(f"{self.out}/{name}")
         except Exception:
             snapshots = spark.createDataFrame([], snapshot_schema)
-        rows = snapshots.join(latest, ["project", "batch"], "left_semi").select(*schema.names)
-        if baseline is not None:
-            rows = rows.unionByName(baseline.join(latest.select("project"), "project", "left_anti"))
+        rows = snapshots.join(latest, [*self.keys, "batch"], "left_semi").select(*columns)
+        if plus is not None:
+            rows = rows.unionByName(plus.select(*columns))
         return rows
 
 

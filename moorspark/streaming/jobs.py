@@ -1,7 +1,10 @@
 """Streaming versions of the ingest, frame, sample-count, redelivery and image-matching jobs.
 
-Each job reads the delivered tables as streams, keeps per-project results with
-``ProjectSnapshots`` and returns the current result once everything available has arrived.
+Each job reads the delivered tables as streams, keeps keyed results with ``KeyedSnapshots`` and
+returns the current result once everything available has arrived.  Frames, rejects and
+redeliveries are kept per log and the catalog per download entry, so a micro-batch re-parses only
+the logs and entries it delivers.  Sample counts and image matches are kept per project: a new
+sequence can change the settings labels, and with them the steps and buckets, of its whole project.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from moorspark.operators import ingest, quarantine, resample
 from moorspark.plans.views import Views
 from moorspark.sinks.files import write_blob_files
 from moorspark.sources import images
-from moorspark.streaming.incremental import ProjectSnapshots, delivery_stream, static_tables
+from moorspark.functions.text import first_part
+from moorspark.streaming.incremental import KeyedSnapshots, delivery_stream, static_tables
 from moorspark.tables import Tables
 
 
@@ -32,16 +36,25 @@ def _rejects(t: Tables) -> DataFrame:
     )
 
 
-def frame_ingest(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> ProjectSnapshots:
+# Results kept per log.
+PER_LOG = ("project", "rel_path")
+
+
+def frame_ingest(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> KeyedSnapshots:
     """Parse logs into frames as they arrive; an earlier delivery arriving later replaces a log's rows."""
-    job = ProjectSnapshots(out_root, static_tables(spark, folder, ()), _frames, {"rejects": _rejects})
+    job = KeyedSnapshots(out_root, static_tables(spark, folder, ()), _frames, {"rejects": _rejects}, keys=PER_LOG)
     job.run(delivery_stream(spark, _sources(folder, ["log_files"]), files_per_batch))
     return job
 
 
-def _catalog(t: Tables) -> DataFrame:
+def _added_files(t: Tables) -> DataFrame:
+    """Files a skip-mode ingest adds to the raw catalog, with their download entry."""
     flat = ingest.flatten_downloads(t.log_files, t.image_files)
-    return ingest.catalog_after(ingest.skip_decisions(flat, t.raw_catalog), t.raw_catalog)
+    copied = ingest.skip_decisions(flat, t.raw_catalog).filter(F.col("action") == "copied")
+    return copied.select(
+        "project", "entry", F.col("target_path").alias("rel_path"), "length",
+        F.concat(F.col("download"), F.lit("/"), F.col("day")).alias("origin"),
+    )
 
 
 def _write_accepted(out_root: str):
@@ -70,9 +83,13 @@ def _write_accepted(out_root: str):
 def ingest_skip_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep each project's raw catalog current under skip-mode ingest as files stream in."""
     static = static_tables(spark, folder, ("raw_catalog",))
-    job = ProjectSnapshots(out_root, static, _catalog, on_batch=_write_accepted(out_root))
+    job = KeyedSnapshots(
+        out_root, static, _added_files, on_batch=_write_accepted(out_root),
+        keys=("project", "entry"), derived={"entry": first_part(F.col("rel_path"))},
+    )
     job.run(delivery_stream(spark, _sources(folder, ["log_files", "image_files"]), files_per_batch))
-    return job.current(spark, baseline=ingest.existing_catalog(static["raw_catalog"]))
+    existing = ingest.existing_catalog(static["raw_catalog"])
+    return job.current(spark, columns=ingest.CATALOG_COLUMNS, plus=existing)
 
 
 def _sample_counts(t: Tables) -> DataFrame:
@@ -82,7 +99,7 @@ def _sample_counts(t: Tables) -> DataFrame:
 def sample_counts_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Running frame counts per sample; a project's labels are recomputed as its logs arrive."""
     static = static_tables(spark, folder, ("deployments", "step_settings"))
-    job = ProjectSnapshots(out_root, static, _sample_counts)
+    job = KeyedSnapshots(out_root, static, _sample_counts)
     job.run(delivery_stream(spark, _sources(folder, ["log_files"]), files_per_batch))
     return job.current(spark)
 
@@ -93,7 +110,7 @@ def _late(t: Tables) -> DataFrame:
 
 def late_redeliveries_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Logs that arrive again with changed content, flagged as deliveries stream in."""
-    job = ProjectSnapshots(out_root, static_tables(spark, folder, ()), _late)
+    job = KeyedSnapshots(out_root, static_tables(spark, folder, ()), _late, keys=PER_LOG)
     job.run(delivery_stream(spark, _sources(folder, ["log_files"]), files_per_batch))
     return job.current(spark)
 
@@ -105,6 +122,6 @@ def _matches(t: Tables) -> DataFrame:
 def vignette_matching_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Images placed into samples as images and logs arrive; an early image waits for its frames."""
     static = static_tables(spark, folder, ("deployments", "step_settings"))
-    job = ProjectSnapshots(out_root, static, _matches)
+    job = KeyedSnapshots(out_root, static, _matches)
     job.run(delivery_stream(spark, _sources(folder, ["log_files", "image_files"]), files_per_batch))
     return job.current(spark)

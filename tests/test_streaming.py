@@ -54,6 +54,14 @@ def test_frames(spark, late_first):
     _same(job.current(spark), Views(load_tables(spark, late_first)).frames)
 
 
+def test_batches_recompute_only_the_logs_they_deliver(spark, late_first):
+    job = streaming.frame_ingest(spark, late_first, _out())
+    touched = spark.read.parquet(f"{job.out}/touched").select("batch", "project", "rel_path")
+    snapshots = spark.read.parquet(f"{job.out}/result").select("batch", "project", "rel_path").distinct()
+    assert touched.select("batch").distinct().count() > 1
+    assert snapshots.join(touched, ["batch", "project", "rel_path"], "left_anti").count() == 0
+
+
 def test_sample_counts(spark, late_first):
     from moorspark.operators import resample
 
