@@ -11,6 +11,7 @@ import zipfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from moorspark import jobs
 from moorspark.operators import quarantine
@@ -134,17 +135,81 @@ def _index_by_hand(expanded: pd.DataFrame) -> pd.DataFrame:
     return vigs.assign(second_key=vigs.name.str[:15])
 
 
-def test_index_and_matches_equal_plain_joins(spark, small, by_hand):
+@pytest.fixture(scope="module")
+def hand_matches(spark, small, by_hand):
+    """Index and by-second matches re-derived with pandas, with the sample frames they use."""
     index = _index_by_hand(by_hand)
-    got_index = jobs.index_vignettes(spark, small).select("project", "rel_path", "second_key", "length").toPandas()
-    assert _as_set(got_index) == _as_set(index[["project", "rel_path", "second_key", "length"]])
-
     frames = jobs.resample_frames(spark, small).select("project", "config_label", "sample", "token").toPandas()
     seconds = frames.assign(second_key=frames.token.str[:15])[["project", "config_label", "sample", "second_key"]]
     pairs = index.merge(seconds.drop_duplicates(), on=["project", "second_key"])
     pairs = pairs.assign(target=pairs["sample"] + "/1/" + pairs["name"])
     kept = pairs.sort_values("rel_path").drop_duplicates(["project", "config_label", "sample", "target"], keep="last")
-    want = kept[["project", "rel_path", "config_label", "sample", "target"]]
+    return index, kept
+
+
+def test_index_and_matches_equal_plain_joins(spark, small, hand_matches):
+    index, matches = hand_matches
+    got_index = jobs.index_vignettes(spark, small).select("project", "rel_path", "second_key", "length").toPandas()
+    assert _as_set(got_index) == _as_set(index[["project", "rel_path", "second_key", "length"]])
+    want = matches[["project", "rel_path", "config_label", "sample", "target"]]
     got = jobs.match_vignettes_by_second(spark, small).toPandas()
     assert len(got) == len(want)
     assert _as_set(got[list(want.columns)]) == _as_set(want)
+
+
+def test_image_reports_equal_pandas(spark, small, hand_matches):
+    index, matches = hand_matches
+    summary = jobs.sample_summary(spark, small).select(
+        "project", "config_label", F.col("filename").alias("sample"), "n_frames"
+    ).toPandas()
+
+    per_sample = matches.groupby(["project", "config_label", "sample"]).agg(
+        n_images=("rel_path", "nunique"), image_bytes=("length", "sum"), seconds_with_image=("second_key", "nunique")
+    ).reset_index()
+    want = summary.merge(per_sample, on=["project", "config_label", "sample"], how="left").fillna(0)
+    want = want.rename(columns={"n_frames": "frames"})
+    columns = ["project", "config_label", "sample", "n_images", "image_bytes", "seconds_with_image", "frames"]
+    got = jobs.images_per_sample(spark, small).toPandas()
+    assert _as_set(got[columns].astype({c: "int64" for c in columns[3:]})) == _as_set(
+        want[columns].astype({c: "int64" for c in columns[3:]})
+    )
+
+    matched = set(zip(matches["project"], matches["config_label"], matches["sample"]))
+    unmatched = {
+        (r.project, r.config_label, r.sample, r.n_frames) for r in summary.itertuples(index=False)
+        if (r.project, r.config_label, r.sample) not in matched
+    }
+    assert _as_set(jobs.unmatched_samples(spark, small).toPandas()) == unmatched
+
+    overview = jobs.project_overview(spark, small).toPandas()
+    per_project = index.groupby("project").size()
+    for row in overview.itertuples(index=False):
+        assert row.n_images == per_project.get(row.project, 0)
+
+
+def test_orphan_reasons_equal_pandas(spark, small, hand_matches):
+    index, matches = hand_matches
+    orphans = index[~index.set_index(["project", "rel_path"]).index.isin(
+        matches.set_index(["project", "rel_path"]).index
+    )]
+    frames = jobs.scan_frames(spark, small).select("project", "rel_path", "token").toPandas()
+    groups = jobs.config_groups(spark, small).select("project", "rel_path", "config_label").toPandas()
+    steps = pd.read_parquet(os.path.join(small, "step_settings.parquet"))
+    valid = steps[(steps.step_hours * 3_600_000_000).astype("int64") >= 1_000_000][["project", "config_label"]]
+    valid = set(map(tuple, valid.drop_duplicates().to_numpy()))
+    frames = frames.assign(second_key=frames.token.str[:15]).merge(groups, on=["project", "rel_path"], how="left")
+    dropped = set(zip(*frames[frames.config_label.isna()][["project", "second_key"]].to_numpy().T))
+    grouped = frames[frames.config_label.notna()]
+    no_step = {
+        (p, k) for p, label, k in grouped[["project", "config_label", "second_key"]].to_numpy() if (p, label) not in valid
+    }
+
+    def reason(project, key):
+        if (project, key) in dropped:
+            return "dropped_sequence"
+        return "no_step" if (project, key) in no_step else "no_frame"
+
+    want = {(r.project, r.rel_path, r.second_key, reason(r.project, r.second_key)) for r in orphans.itertuples()}
+    got = jobs.orphan_vignettes(spark, small).toPandas()
+    assert len(got) == len(orphans)
+    assert _as_set(got[["project", "rel_path", "second_key", "reason"]]) == want
