@@ -152,33 +152,47 @@ class KeyedSnapshots:
 
     def current(
         self, spark: SparkSession, name: str = "result", columns: list[str] | None = None,
-        plus: DataFrame | None = None,
+        plus: DataFrame | None = None, projects: DataFrame | None = None,
     ) -> DataFrame:
         """Each key's rows from the latest batch that touched it, as ``columns`` (all by default).
 
-        ``plus`` adds rows that no key owns, such as the raw catalog a skip-mode ingest starts from.
+        ``plus`` adds rows that no key owns, such as the raw catalog a skip-mode ingest starts from;
+        ``projects`` restricts the result to those projects.
         """
         schema = self._schema(spark, name)
-        columns = columns or schema.names
-        key_fields = [T.StructField(k, T.StringType()) for k in self.keys]
-        try:
-            touched = spark.read.schema(T.StructType([*key_fields, T.StructField("batch", T.IntegerType())])).parquet(
-                f"{self.out}/touched"
-            )
-        except Exception:
-            touched = spark.createDataFrame([], T.StructType([*key_fields, T.StructField("batch", T.IntegerType())]))
-        latest = touched.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        snapshot_schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
-        try:
-            snapshots = spark.read.schema(snapshot_schema).parquet(f"{self.out}/{name}")
-        except Exception:
-            snapshots = spark.createDataFrame([], snapshot_schema)
-        rows = snapshots.join(latest, [*self.keys, "batch"], "left_semi").select(*columns)
+        rows = latest_rows(spark, f"{self.out}/{name}", f"{self.out}/touched", self.keys, schema, projects)
+        rows = rows.select(*(columns or schema.names))
         if plus is not None:
-            rows = rows.unionByName(plus.select(*columns))
+            rows = rows.unionByName(plus.select(*(columns or schema.names)))
         return rows
 
 
+def latest_rows(
+    spark: SparkSession, rows_path: str, touched_path: str, keys: list[str], schema: T.StructType,
+    projects: DataFrame | None = None,
+) -> DataFrame:
+    """Rows of ``rows_path`` (partitioned by ``batch``) from the latest batch that touched their key.
+
+    ``touched_path`` holds, per batch, the keys that batch recomputed; a key without rows in its
+    latest batch has none.
+    """
+    key_fields = [T.StructField(k, T.StringType()) for k in keys]
+    touched_schema = T.StructType([*key_fields, T.StructField("batch", T.IntegerType())])
+    try:
+        touched = spark.read.schema(touched_schema).parquet(touched_path)
+    except Exception:
+        touched = spark.createDataFrame([], touched_schema)
+    if projects is not None:
+        touched = touched.join(projects, "project", "left_semi")
+    latest = touched.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    snapshot_schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
+    try:
+        snapshots = spark.read.schema(snapshot_schema).parquet(rows_path)
+    except Exception:
+        snapshots = spark.createDataFrame([], snapshot_schema)
+    return snapshots.join(latest, [*keys, "batch"], "left_semi").select(*schema.names)
+
+
 def static_tables(spark: SparkSession, folder: str, names=STATIC) -> dict[str, DataFrame]:
     """The fixed input tables of ``folder``."""
     return {name: read_table(spark, folder, name) for name in names}

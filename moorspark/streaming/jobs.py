@@ -3,21 +3,23 @@
 Each job reads the delivered tables as streams, keeps keyed results with ``KeyedSnapshots`` and
 returns the current result once everything available has arrived.  Frames, rejects and
 redeliveries are kept per log and the catalog per download entry, so a micro-batch re-parses only
-the logs and entries it delivers.  Sample counts and image matches are kept per project: a new
-sequence can change the settings labels, and with them the steps and buckets, of its whole project.
+the logs and entries it delivers.  Sample counts keep per-log bucket counts and re-label the
+touched projects from them.  Image matches are kept per project: a new sequence can change the
+settings labels, and with them the steps and buckets, of its whole project.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from moorspark.operators import ingest, quarantine, resample
+from moorspark.operators import configs, ingest, quarantine, resample
 from moorspark.plans.views import Views
 from moorspark.sinks.files import write_blob_files
 from moorspark.sources import images
-from moorspark.functions.text import first_part
-from moorspark.streaming.incremental import KeyedSnapshots, delivery_stream, static_tables
+from moorspark.functions.text import add_micros, first_part
+from moorspark.streaming.incremental import KeyedSnapshots, delivery_stream, latest_rows, static_tables
 from moorspark.tables import Tables
 
 
@@ -92,16 +94,80 @@ def ingest_skip_stream(spark: SparkSession, folder: str, out_root: str, files_pe
     return job.current(spark, columns=ingest.CATALOG_COLUMNS, plus=existing)
 
 
-def _sample_counts(t: Tables) -> DataFrame:
-    return resample.sample_counts(Views(t).summary)
+def _log_kept(t: Tables) -> DataFrame:
+    return Views(t).kept
+
+
+def _log_settings(t: Tables) -> DataFrame:
+    return Views(t).acq
+
+
+def _log_buckets(t: Tables) -> DataFrame:
+    """Frames of each kept log counted per bucket, for every valid step of its project.
+
+    A project has few distinct steps, so each frame is counted a few times at most; which step
+    applies is known only once the project's groups are labelled.
+    """
+    views = Views(t)
+    starts = views.kept.select("project", "rel_path").join(t.deployments.select("project", "start_at"), "project")
+    steps = resample.valid_steps(t.step_settings).select("project", "step_us").distinct()
+    placed = views.frames.select("project", "rel_path", "ts").join(starts, ["project", "rel_path"]).join(steps, "project")
+    index = resample.bucket_index(F.col("ts"), F.col("start_at"), F.col("step_us"))
+    counted = placed.groupBy("project", "rel_path", "step_us", index.alias("bucket_index")).agg(
+        F.count("*").alias("n_frames"), F.min("start_at").alias("start_at")
+    )
+    return counted.select(
+        "project", "rel_path", "step_us", "bucket_index",
+        add_micros(F.col("start_at"), F.col("bucket_index") * F.col("step_us")).alias("bucket_start"), "n_frames",
+    )
+
+
+COUNT_SCHEMA = T.StructType([
+    T.StructField("project", T.StringType()),
+    T.StructField("config_label", T.StringType()),
+    T.StructField("bucket_index", T.LongType()),
+    T.StructField("bucket_start", T.TimestampNTZType()),
+    T.StructField("n_frames", T.LongType()),
+])
+
+
+def _roll_up_counts(job: KeyedSnapshots):
+    """Per touched project: label its groups from the stored per-log rows and sum their buckets."""
+
+    def roll_up(fresh: DataFrame, tables: Tables, batch_id: int) -> None:
+        spark = fresh.sparkSession
+        projects = spark.read.parquet(f"{job.out}/touched/batch={batch_id}").select("project").distinct()
+        groups = configs.config_groups(
+            job.current(spark, "kept", projects=projects), job.current(spark, "settings", projects=projects)
+        )
+        steps = resample.valid_steps(tables.step_settings).select("project", "config_label", "step_us")
+        buckets = job.current(spark, "result", projects=projects)
+        counts = (
+            buckets.join(groups.select("project", "rel_path", "config_label"), ["project", "rel_path"])
+            .join(steps, ["project", "config_label", "step_us"])
+            .groupBy("project", "config_label", "bucket_index")
+            .agg(F.min("bucket_start").alias("bucket_start"), F.sum("n_frames").cast("long").alias("n_frames"))
+        )
+        counts.select(*COUNT_SCHEMA.names).write.mode("overwrite").parquet(f"{job.out}/counts/batch={batch_id}")
+        projects.write.mode("overwrite").parquet(f"{job.out}/counted/batch={batch_id}")
+
+    return roll_up
 
 
 def sample_counts_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
-    """Running frame counts per sample; a project's labels are recomputed as its logs arrive."""
+    """Running frame counts per sample as logs arrive.
+
+    Each arriving log is parsed once into its kept row, settings rows and bucket counts; the
+    touched projects are then relabelled and summed from those small per-log rows, so no batch
+    re-parses the text of logs that arrived before.
+    """
     static = static_tables(spark, folder, ("deployments", "step_settings"))
-    job = KeyedSnapshots(out_root, static, _sample_counts)
+    job = KeyedSnapshots(
+        out_root, static, _log_buckets, {"kept": _log_kept, "settings": _log_settings}, keys=PER_LOG
+    )
+    job.on_batch = _roll_up_counts(job)
     job.run(delivery_stream(spark, _sources(folder, ["log_files"]), files_per_batch))
-    return job.current(spark)
+    return latest_rows(spark, f"{job.out}/counts", f"{job.out}/counted", ["project"], COUNT_SCHEMA)
 
 
 def _late(t: Tables) -> DataFrame:
