@@ -105,11 +105,15 @@ def expand_archives(
         "project", "download", "day", "rel_path", "length", "content",
         F.lit("archive").alias("source"), "archive_path",
     )
-    both = loose.unionByName(members)
+    return prefer_members(loose.unionByName(members))
+
+
+def prefer_members(files: DataFrame) -> DataFrame:
+    """One row per (project, download, day, rel_path): an archive member over a loose file."""
     prefer_member = Window.partitionBy("project", "download", "day", "rel_path").orderBy(
         F.when(F.col("source") == "archive", 0).otherwise(1)
     )
-    return both.withColumn("_rank", F.row_number().over(prefer_member)).filter(F.col("_rank") == 1).drop("_rank")
+    return files.withColumn("_rank", F.row_number().over(prefer_member)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def index_vignettes(expanded: DataFrame) -> DataFrame:

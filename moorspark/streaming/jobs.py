@@ -3,9 +3,10 @@
 Each job reads the delivered tables as streams, keeps keyed results with ``KeyedSnapshots`` and
 returns the current result once everything available has arrived.  Frames, rejects and
 redeliveries are kept per log and the catalog per download entry, so a micro-batch re-parses only
-the logs and entries it delivers.  Sample counts keep per-log bucket counts and re-label the
-touched projects from them.  Image matches are kept per project: a new sequence can change the
-settings labels, and with them the steps and buckets, of its whole project.
+the logs and entries it delivers.  Sample counts and image matches depend on settings labels,
+which one new sequence can change for its whole project; they keep small per-file rows (bucket
+counts, frame seconds, archive members) and re-label and roll up the touched projects from those,
+so no batch re-parses earlier logs or re-opens earlier archives.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moorspark.operators import configs, ingest, quarantine, resample
+from moorspark.functions.text import add_micros, first_part, format_stamp, second_key
+from moorspark.operators import configs, ingest, quarantine, resample, vignettes
 from moorspark.plans.views import Views
 from moorspark.sinks.files import write_blob_files
 from moorspark.sources import images
-from moorspark.functions.text import add_micros, first_part
 from moorspark.streaming.incremental import KeyedSnapshots, delivery_stream, latest_rows, static_tables
 from moorspark.tables import Tables
 
@@ -181,13 +182,84 @@ def late_redeliveries_stream(spark: SparkSession, folder: str, out_root: str, fi
     return job.current(spark)
 
 
-def _matches(t: Tables) -> DataFrame:
-    return Views(t).matches_by_second
+def _log_seconds(t: Tables) -> DataFrame:
+    """Distinct frame seconds of each kept log per bucket, for every valid step of its project."""
+    views = Views(t)
+    starts = views.kept.select("project", "rel_path").join(t.deployments.select("project", "start_at"), "project")
+    steps = resample.valid_steps(t.step_settings).select("project", "step_us").distinct()
+    placed = views.frames.select("project", "rel_path", "ts", second_key(F.col("token")).alias("second_key"))
+    placed = placed.join(starts, ["project", "rel_path"]).join(steps, "project")
+    index = resample.bucket_index(F.col("ts"), F.col("start_at"), F.col("step_us"))
+    bucket_start = add_micros(F.col("start_at"), index * F.col("step_us"))
+    return placed.select(
+        "project", "rel_path", "step_us", index.alias("bucket_index"), bucket_start.alias("bucket_start"), "second_key"
+    ).distinct()
+
+
+def _delivered_images(t: Tables) -> DataFrame:
+    """Loose images and readable archive members of each delivered image file, under its path.
+
+    ``rel_path`` is the delivered file and ``path`` the image; an archive is opened once, when it
+    arrives.  Which copy of an image wins is decided per project in the roll-up.
+    """
+    loose = t.image_files.filter(~F.col("rel_path").endswith(".zip")).select(
+        "project", "rel_path", "download", "day", F.col("rel_path").alias("path"), "length",
+        F.lit("loose").alias("source"), F.lit(None).cast("string").alias("archive_path"),
+    )
+    members = images.archive_members(t.image_files).filter(F.col("readable")).select(
+        "project", F.col("archive_path").alias("rel_path"), "download", "day", F.col("rel_path").alias("path"),
+        "length", F.lit("archive").alias("source"), "archive_path",
+    )
+    return loose.unionByName(members)
+
+
+MATCH_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in vignettes.MATCH_COLUMNS])
+
+
+def _roll_up_matches(job: KeyedSnapshots):
+    """Per touched project: label its groups, index its images and match them by second."""
+
+    def roll_up(fresh: DataFrame, tables: Tables, batch_id: int) -> None:
+        spark = fresh.sparkSession
+        projects = spark.read.parquet(f"{job.out}/touched/batch={batch_id}").select("project").distinct()
+        groups = configs.config_groups(
+            job.current(spark, "kept", projects=projects), job.current(spark, "settings", projects=projects)
+        )
+        steps = resample.valid_steps(tables.step_settings).select("project", "config_label", "step_us")
+        seconds = (
+            job.current(spark, "result", projects=projects)
+            .join(groups.select("project", "rel_path", "config_label"), ["project", "rel_path"])
+            .join(steps, ["project", "config_label", "step_us"])
+            .select(
+                "project", "config_label",
+                F.concat(format_stamp(F.col("bucket_start")), F.lit(resample.SAMPLE_SUFFIX)).alias("sample"),
+                F.col("second_key").alias("token"),
+            )
+        )
+        files = job.current(spark, "images", projects=projects).select(
+            "project", "download", "day", F.col("path").alias("rel_path"), "length", "source", "archive_path",
+            F.lit(None).cast("binary").alias("content"),
+        )
+        index = images.index_vignettes(images.prefer_members(files))
+        matches = vignettes.match_vignettes_by_second(index, seconds)
+        matches.select(*MATCH_SCHEMA.names).write.mode("overwrite").parquet(f"{job.out}/matches/batch={batch_id}")
+        projects.write.mode("overwrite").parquet(f"{job.out}/matched/batch={batch_id}")
+
+    return roll_up
 
 
 def vignette_matching_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
-    """Images placed into samples as images and logs arrive; an early image waits for its frames."""
+    """Images placed into samples as images and logs arrive; an early image waits for its frames.
+
+    Each arriving log is parsed once into its kept row, settings rows and frame seconds per bucket,
+    and each arriving image file is read once into its images; the touched projects are then
+    re-labelled and matched from those rows.
+    """
     static = static_tables(spark, folder, ("deployments", "step_settings"))
-    job = KeyedSnapshots(out_root, static, _matches)
+    job = KeyedSnapshots(
+        out_root, static, _log_seconds,
+        {"kept": _log_kept, "settings": _log_settings, "images": _delivered_images}, keys=PER_LOG,
+    )
+    job.on_batch = _roll_up_matches(job)
     job.run(delivery_stream(spark, _sources(folder, ["log_files", "image_files"]), files_per_batch))
-    return job.current(spark)
+    return latest_rows(spark, f"{job.out}/matches", f"{job.out}/matched", ["project"], MATCH_SCHEMA)
