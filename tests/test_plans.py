@@ -36,6 +36,18 @@ def test_path_only_jobs_do_not_read_content(spark, small):
         assert scans and all("content" not in line for line in scans), name
 
 
+def test_log_text_is_read_once_per_query(spark, small):
+    """Frames and settings both come from the parsed logs; at run time the log scan and its shuffle
+    are shared between them instead of reading and splitting the text once per branch."""
+    for name in ["resample_frames", "sample_summary", "sample_metadata"]:
+        df = getattr(jobs, name)(spark, small)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        log_scans = [line for line in final.splitlines() if "FileScan parquet" in line and "log_files" in line]
+        content_scans = [line for line in log_scans if "content" in line]
+        assert len(content_scans) == 1, (name, len(content_scans))
+
+
 def test_substring_match_equals_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     views = Views(load_tables(spark, folder))
