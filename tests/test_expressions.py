@@ -83,3 +83,30 @@ def test_labels(spark):
     df = spark.createDataFrame([(i,) for i in ids], "i long").select("i", group_label(F.col("i")).alias("l"))
     assert {r.i: r.l for r in df.collect()} == {i: reference(i) for i in ids}
     assert reference(26) == "aa"
+
+
+def _hw_rule(line: str) -> str:
+    h = line.split(",")
+    if len(h) < 13:
+        return line
+    return ",".join(h[:7] + ["0"] + h[7:13] + ["193.49.112.100"] + h[13:])
+
+
+def _acq_rule(line: str) -> str:
+    a = line.split(",")
+    n = len(a)
+    if n < 16:
+        return line
+    return ",".join(a[:5] + ["1"] + a[5:9] + ["10"] + a[9:16] + ["0"] + a[16:max(n - 5, 16)] + a[n - 2:])
+
+
+def test_splices_for_every_field_count(spark):
+    # Lines of 1 to 41 fields, every third one empty, and the empty line.
+    lines = [""] + [",".join("" if i % 3 == 2 else f"f{i}" for i in range(n)) for n in range(1, 42)]
+    rows = spark.createDataFrame([(line,) for line in lines], "v string").select(
+        "v", migrate_hw_line(F.col("v")).alias("hw"), migrate_acq_line(F.col("v")).alias("acq")
+    ).collect()
+    assert len(rows) == len(lines)
+    for r in rows:
+        assert r.hw == _hw_rule(r.v), r.v
+        assert r.acq == _acq_rule(r.v), r.v
