@@ -8,12 +8,13 @@ one: a sample whose files are not all present with their planned sizes is rewrit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorspark.functions.headers import migrate_acq_line, migrate_hw_line
 from moorspark.functions.text import split_lines, starts_with_ci
 from moorspark.operators import configs, ingest
+from moorspark.operators.ordered import running_count
 from moorspark.operators.quarantine import quarantine_rejects
 from moorspark.operators.vignettes import unmatched_samples
 from moorspark.plans.views import Views
@@ -67,12 +68,15 @@ def write_samples_lines(views: Views) -> DataFrame:
     """Lines of every merged log: header, then a blank line and the original text of each frame.
 
     The k-th frame of a sample in (rel_path, line_no) order is line 4 + 2k; a sample with N frames
-    has 3 + 2N lines.
+    has 3 + 2N lines.  A sample is a time bucket and may be very large, so frames are numbered
+    within each of its logs and offset by the frame counts of the sample's earlier logs.
     """
-    frames = views.sample_frames
-    in_sample = Window.partitionBy("project", "config_label", "bucket_index").orderBy("rel_path", "line_no")
-    ranked = frames.select(
-        *SAMPLE_KEY, (F.row_number().over(in_sample) - 1).cast("long").alias("_k"),
+    frames = views.sample_frames.withColumn("_frame", F.lit(True))
+    counted = running_count(
+        frames, ["project", "config_label", "bucket_index"], ["rel_path", "line_no"], "_frame", F.col("rel_path"), "_n"
+    )
+    ranked = counted.select(
+        *SAMPLE_KEY, (F.col("_n") - 1).cast("long").alias("_k"),
         F.concat(F.col("token"), F.lit(","), F.col("payload")).alias("_text"),
     )
     body = ranked.select(
