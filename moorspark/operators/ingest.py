@@ -63,10 +63,12 @@ def skip_decisions(flat: DataFrame, raw_catalog: DataFrame | None) -> DataFrame:
     """Per delivered file, ``copied`` or ``skipped`` under skip-mode ingest.
 
     An entry is taken whole from its earliest delivery unless ``raw/`` already holds it; its later
-    deliveries are skipped whole.  The window is per (project, entry), a single sequence folder.
+    deliveries are skipped whole.  One entry can be a folder holding a large share of all files, so
+    its first delivery comes from an aggregation, reduced map-side, joined back on (project, entry);
+    adaptive execution can split a very large entry on that join, which it cannot do in a window.
     """
-    first = Window.partitionBy("project", "entry")
-    marked = flat.withColumn("_first", F.min(F.struct("download", "day")).over(first))
+    firsts = flat.groupBy("project", "entry").agg(F.min(F.struct("download", "day")).alias("_first"))
+    marked = flat.join(firsts, ["project", "entry"])
     is_first = (F.col("_first.download") == F.col("download")) & (F.col("_first.day") == F.col("day"))
     if raw_catalog is not None:
         present = raw_entries(raw_catalog).withColumn("_present", F.lit(True))
