@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorspark.functions.headers import migrate_acq_line, migrate_hw_line
-from moorspark.functions.text import split_lines, starts_with_ci
 from moorspark.operators import configs, ingest
 from moorspark.operators.ordered import running_count
 from moorspark.operators.quarantine import quarantine_rejects
@@ -21,7 +20,7 @@ from moorspark.plans.views import Views
 from moorspark.session import write_and_reload
 from moorspark.sinks.files import list_files, write_blob_files, write_line_files
 from moorspark.sources import images
-from moorspark.sources.logs import is_2023_layout
+from moorspark.sources.logs import header_values
 
 SAMPLE_KEY = ["project", "config_label", "sample"]
 # Folder below the output root that holds the written files; tables and reports sit beside it.
@@ -42,17 +41,17 @@ def header_sources(groups: DataFrame) -> DataFrame:
 
 
 def merged_headers(views: Views) -> DataFrame:
-    """The three header lines of each group's merged logs, in the 2021 layout."""
+    """The three header lines of each group's merged logs, in the 2021 layout.
+
+    The HW and ACQ lines are the source log's last lines starting with ``HW`` and ``ACQ`` in any
+    case, as ``extract_headers`` finds them, migrated when the log has the 2023 layout.
+    """
     sources = header_sources(views.groups)
     logs = views.stamped_logs.join(sources, ["project", "rel_path"])
-    lines = split_lines(F.col("content"))
-    hw = F.coalesce(F.try_element_at(F.filter(lines, lambda x: starts_with_ci(x, "HW")), F.lit(-1)), F.lit(""))
-    acq = F.coalesce(
-        F.try_element_at(F.filter(lines, lambda x: F.lower(x).contains("acq_conf")), F.lit(-1)), F.lit("")
-    )
-    modern = is_2023_layout(lines)
-    hw = F.when(modern, migrate_hw_line(hw)).otherwise(hw)
-    acq = F.when(modern, migrate_acq_line(acq)).otherwise(acq)
+    heads = header_values(F.col("content"))
+    modern = heads["layout"] == "2023"
+    hw = F.when(modern, migrate_hw_line(heads["hw"])).otherwise(heads["hw"])
+    acq = F.when(modern, migrate_acq_line(heads["acq"])).otherwise(heads["acq"])
     return logs.select("project", "config_label", hw.alias("hw"), acq.alias("acq"))
 
 

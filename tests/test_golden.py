@@ -117,3 +117,19 @@ def test_image_matches(views):
     orphans = {r.rel_path: r.reason for r in vignettes.orphan_vignettes(
         views.index, views.matches_by_second, views.frames, views.groups, views.steps).collect()}
     assert orphans == {VIGNETTES[0]: "dropped_sequence"}
+
+
+def test_merged_header_takes_the_line_starting_with_acq(spark):
+    # A made-up log whose last frame mentions ACQ_CONF in its payload, after the real settings line.
+    seq = "20240101-003000"
+    body = f"{seq},payload\n20240101-003001,note acq_conf changed\n"
+    log = f"HW_CONF,demo\n\n{ACQ.format(freq=2, sd=1)}\n\n{body}"
+    when = dt.datetime(2024, 1, 2)
+    tables = tables_from(
+        spark,
+        log_files=spark.createDataFrame([(PROJECT, "2024.01", "01-01", f"{seq}/{seq}_data.txt", when, log)], LOG_FILES),
+        deployments=spark.createDataFrame([(PROJECT, dt.datetime(2024, 1, 1), 0.0, -20.5, None, None)], DEPLOYMENTS),
+        step_settings=spark.createDataFrame([(PROJECT, "a", 1.0)], STEP_SETTINGS),
+    )
+    lines = write_samples_lines(Views(tables)).filter("line_no = 2").collect()
+    assert [r.line for r in lines] == [ACQ.format(freq=2, sd=1)]
