@@ -71,7 +71,7 @@ def test_buckets_truncate_toward_zero(spark):
 
 
 def test_labels(spark):
-    def reference(i):
+    def expected_label(i):
         n, s = i + 1, ""
         while n > 0:
             n -= 1
@@ -81,8 +81,8 @@ def test_labels(spark):
 
     ids = [0, 25, 26, 27, 701, 702, 18277, 18278, 475254]
     df = spark.createDataFrame([(i,) for i in ids], "i long").select("i", group_label(F.col("i")).alias("l"))
-    assert {r.i: r.l for r in df.collect()} == {i: reference(i) for i in ids}
-    assert reference(26) == "aa"
+    assert {r.i: r.l for r in df.collect()} == {i: expected_label(i) for i in ids}
+    assert expected_label(26) == "aa"
 
 
 def _hw_rule(line: str) -> str:
