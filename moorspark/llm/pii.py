@@ -46,7 +46,8 @@ def find_identifiers(text: Column) -> Column:
         F.split(s["value"], r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
     card = lambda s: F.length(_digits(s["value"])).between(13, 19) & F.call_function("luhn_check", _digits(s["value"]))
     phone = lambda s: F.length(_digits(s["value"])).between(9, 15)
-    return F.concat(_locate(text, EMAIL, "email"), F.filter(_locate(text, IP, "ip"), small), F.filter(_locate(text, CARD, "card"), card), F.filter(_locate(text, PHONE, "phone"), phone))
+    email = F.when(F.contains(text, F.lit("@")), _locate(text, EMAIL, "email")).otherwise(F.array().cast(_SPAN))
+    return F.concat(email, F.filter(_locate(text, IP, "ip"), small), F.filter(_locate(text, CARD, "card"), card), F.filter(_locate(text, PHONE, "phone"), phone))
 
 
 def revealing_terms(docs: DataFrame, reach: int = 60, least: int = 3, share: float = 0.5, bits: float = 8.0) -> DataFrame:

@@ -14,10 +14,8 @@ from moorspark.session import run_folder, write_and_reload
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-
-
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+#: Up to so many different repeated windows are looked up one by one.
+FEW = 40
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -30,26 +28,32 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.withColumns({
         "_words": F.filter(F.split(text, SPACE), lambda w: w != ""),
-        "_lines": F.filter(F.split(text, "\n"), lambda x: _without(x, " \t\x0b\x0c\r") != ""),
-        "word_chars": F.length(_without(text, " \t\n\x0b\x0c\r")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
+        "_lines": F.filter(F.split(text, "\n"), lambda x: F.trim(x, F.lit(" \t\x0b\x0c\r")) != ""),
+        "n_symbols": F.when(text.rlike(f"[{SYMBOLS}]"), F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).otherwise(0).cast("long"),
     })
     window = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
     docs = docs.withColumns({
         "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_windows": F.slice(window, 1, F.greatest(F.size("_words") - 2, F.lit(0))),
     })
-    # Only texts with a repeated window need theirs sorted: equal ones are neighbours then.
-    none = F.expr("CAST(array() AS array<struct<h: bigint, i: int>>)")
+    # Equal windows are neighbours once sorted.  Plain numbers sort fast and name the windows that repeat;
+    # a look at each word finds the places of a few, and a sort with places those of many.
+    none = lambda kind: F.array().cast(f"array<{kind}>")
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    docs = docs.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).otherwise(none))
-    equal = lambda x, i: (x["h"] == F.get("_sorted", i + 1)["h"]) | ((i > 0) & (x["h"] == F.get("_sorted", F.greatest(i - 1, F.lit(0)))["h"]))
-    docs = docs.withColumn("_at", F.sort_array(F.transform(F.filter("_sorted", lambda x, i: F.coalesce(equal(x, i), F.lit(False))), lambda x: x["i"])))
+    docs = docs.withColumn("_sorted", F.when(repeats, F.sort_array("_windows")).otherwise(none("bigint")))
+    docs = docs.withColumn("_twice", F.array_distinct(F.filter("_sorted", lambda h, i: F.coalesce(h == F.get("_sorted", i + 1), F.lit(False)))))
+    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    docs = docs.withColumn("_placed", F.when(F.size("_twice") > FEW, placed).otherwise(none("struct<h: bigint, i: int>")))
+    equal = lambda x, i: (x["h"] == F.get("_placed", i + 1)["h"]) | ((i > 0) & (x["h"] == F.get("_placed", F.greatest(i - 1, F.lit(0)))["h"]))
+    many = F.sort_array(F.transform(F.filter("_placed", lambda x, i: F.coalesce(equal(x, i), F.lit(False))), lambda x: x["i"]))
+    few = F.array_compact(F.transform("_windows", lambda h, i: F.when(F.array_contains("_twice", h), i)))
+    docs = docs.withColumn("_at", F.when(F.size("_twice") == 0, none("int")).when(F.size("_twice") > FEW, many).otherwise(few))
     step = F.transform("_at", lambda x, i: F.coalesce(F.least(F.get("_at", i + 1) - x, F.lit(3)), F.lit(3)))
     docs = docs.withColumn("n_repeat_words", F.aggregate(step, F.lit(0).cast("long"), lambda n, x: n + x))
-    return docs.drop("_words", "_lines", "_windows", "_sorted", "_at")
+    return docs.drop("_words", "_lines", "_windows", "_sorted", "_twice", "_placed", "_at")
 
 
 def base_rule() -> Column:
