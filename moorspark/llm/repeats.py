@@ -123,7 +123,8 @@ def _runs(tokenize: Tokens, n: int, k: int, rule: str):
                     found = np.zeros(len(lo), U64)
                     found[some] = np.maximum(_rank_of(rank, k, start[some], k + half, k + half) >> U64(48), U64(1))
                     side.append(found)
-                sig = (text & ~U64(0xFFFFFFFF)) | (side[0] << U64(16)) | side[1]
+                text = (text & ~U64(0x3FFFFFFFFF)) | (at - lo).astype(U64) << U64(32)
+                sig = text | (side[0] << U64(16)) | side[1]
                 row = np.searchsorted(starts, lo + c, "right") - 1
                 pos = (lo + c - starts[row]) << 24 | tags[row] << 8 | count
                 yield from _settled(rank[at], sig, ids[row], pos, rule)
@@ -190,8 +191,12 @@ def _differ(key: np.ndarray, side: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _judge(rule: str):
-    """Steps 2 and 3 in a task that has all runs of its anchors, sorted: marks, and what needs another look."""
+def _judge(n: int, k: int, rule: str):
+    """Steps 2 and 3 in a task that has all runs of its anchors, sorted: marks, and what needs another look.
+
+    Where only the tokens to one side of the anchor occur again, only the windows that hold them are left.
+    """
+    half = (n - k + 1) // 2
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, sig, doc, pos in _whole_keys(batches):
@@ -213,7 +218,12 @@ def _judge(rule: str):
                     pos = np.where(done, pos | _MANY, pos)
                 out.append((doc[done], pos[done], pos[done] & _COUNT))
                 key, sig, text, doc, pos = (x[left] for x in (key, sig, text, doc, pos))
-                again = _differ(key, sig >> U64(16) & U64(0xFFFF), text) | _differ(key, sig & U64(0xFFFF), text)
+                left, right = _differ(key, sig >> U64(16) & U64(0xFFFF), text), _differ(key, sig & U64(0xFFFF), text)
+                anchor, count = (text & U64(63)).astype(np.int64), pos & _COUNT
+                first = np.where(left, 0, np.maximum(anchor + k + half - n, 0))
+                end = np.where(right, count, np.minimum(anchor - half + 1, count))
+                again = (left | right) & (first < end)
+                pos = (pos + (first << 24) & ~np.int64(_COUNT)) | np.maximum(end - first, 0)
                 out.append((doc[again], pos[again], np.zeros(int(again.sum()), np.int64)))
             yield _rows(*(np.concatenate(x) for x in zip(*out, strict=True)), names=["doc", "pos", "count"])
 
@@ -264,13 +274,13 @@ def find_repeats(docs: DataFrame, tokenize: Tokens, n: int, k: int, rule: str) -
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     root = run_folder(docs.sparkSession, "repeats")
-    found = _sorted(docs.mapInArrow(_runs(tokenize, n, k, rule), _RUN)).mapInArrow(_judge(rule), "doc long, pos long, count long")
+    found = _sorted(docs.mapInArrow(_runs(tokenize, n, k, rule), _RUN)).mapInArrow(_judge(n, k, rule), "doc long, pos long, count long")
     found = write_and_reload(found, f"{root}/runs")
     doc = F.coalesce("doc_id", F.lit(_NO_ID))
     texts = docs.withColumn("doc", doc)
     left = found.where("count = 0").groupBy("doc").agg(F.collect_list("pos").alias("runs"))
     windows = texts.join(left, "doc").select("doc_id", "text", "runs").mapInArrow(_windows(tokenize, n, k, rule), _RUN)
-    late = _sorted(windows).mapInArrow(_judge(rule), "doc long, pos long, count long")
+    late = _sorted(windows).mapInArrow(_judge(n, k, rule), "doc long, pos long, count long")
     marks = found.unionByName(late).where("count > 0").groupBy("doc").agg(F.collect_list(F.struct("pos", "count")).alias("repeats"))
     return texts.join(marks, "doc", "left").select("doc_id", "text", "repeats")
 
