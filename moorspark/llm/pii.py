@@ -65,13 +65,13 @@ def revealing_terms(docs: DataFrame, reach: int = 60, least: int = 3, share: flo
     terms = near.select("entity", "around", "doc_id", F.explode(F.array_distinct(F.split("around", WORD_BREAK))).alias("term")).where(F.length("term") >= 3)
     pairs = terms.groupBy("term", "entity").agg(F.count_distinct(F.xxhash64("around")).alias("places"), F.count_distinct("doc_id").alias("both")).where(F.col("places") >= least)
     pairs = write_and_reload(pairs, f"{run_folder(docs.sparkSession, 'pii')}/pairs")
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", WORD_BREAK))).alias("term")).join(pairs.select("term").distinct(), "term")
-    words = write_and_reload(words, f"{run_folder(docs.sparkSession, 'pii')}/words")
+    words = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", WORD_BREAK))).alias("term"))
     alone = words.groupBy("term").agg(F.count("*").alias("with_term"))
     about = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
     total = docs.count()
     given = F.col("both") / F.col("with_term")
     told = pairs.join(alone, "term").join(about, "entity").where((given >= share) & (F.log2(given * total / F.col("with_entity")) >= bits)).select("term").distinct()
+    told = write_and_reload(told, f"{run_folder(docs.sparkSession, 'pii')}/told")
     return words.join(told, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
