@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moorspark.functions.text import NUMBER
+
 # The 23 comma-separated fields of an ACQ_CONF line, in order.
 ACQ_FIELDS = [
     "rame", "configuration_name", "pt_mode", "acquisition_frequency", "frames_per_bloc",
@@ -20,8 +22,6 @@ ACQ_FIELDS = [
 # The first 22 fields define a configuration group; sd_card_mem does not.
 GROUP_FIELDS = ACQ_FIELDS[:22]
 
-# Text that reads as a decimal number, such as 2, 2.000, -.5 or 1e3.
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 # Labels up to seven letters cover more than eight billion groups per project.
 _MAX_LABEL_LETTERS = 7

@@ -83,14 +83,23 @@ def token_to_ts(token: Column) -> Column:
     return F.when(token.rlike(TOKEN_SHAPE), F.timestamp_add("MICROSECOND", micros, base))
 
 
+# Text that reads as a decimal number, such as 2, 2.000, -.5 or 1e3.
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def to_number(text: Column) -> Column:
+    """A decimal number as double; null for other text, ``30f`` and ``NaN`` included."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def second_key(token: Column) -> Column:
     """The second a token or image name falls in: its first 15 characters."""
     return F.substring(token, 1, 15)
 
 
 def format_stamp(ts: Column) -> Column:
-    """Write a timestamp as ``yyyyMMdd-HHmmss``."""
-    return F.date_format(ts, "yyyyMMdd-HHmmss")
+    """Write a timestamp without zone as ``yyyyMMdd-HHmmss``, whatever the session's time zone."""
+    return F.translate(F.substring(ts.cast("string"), 1, 19), " -:", "-")
 
 
 def decode_text(raw: Column) -> Column:
@@ -116,12 +125,15 @@ def first_part(path: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, fractional."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole microseconds."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """``end - start`` in whole microseconds, of timestamps without zone.
+
+    Their difference is an interval, which the session's time zone does not touch.
+    """
+    return ((end - start).cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
 def add_micros(ts: Column, micros: Column) -> Column:

@@ -211,6 +211,12 @@ def write_metadata_files(spark: SparkSession, folder: str) -> DataFrame:
     return batch_run.write_metadata(views, run_folder(spark, "write_metadata"), "a")
 
 
+def write_metadata_all_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the metadata files of every project and settings group, after writing the files."""
+    views = _views(spark, folder)
+    return batch_run.write_all_metadata(views, run_folder(spark, "write_all_metadata"))
+
+
 def resample_projects(spark: SparkSession, folder: str) -> DataFrame:
     """The whole re-sampling job; one row per sample written."""
     views = _views(spark, folder)

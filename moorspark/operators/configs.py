@@ -15,10 +15,9 @@ SEQUENCE_CHUNK = "day"
 def time_coverage(sequences: DataFrame) -> DataFrame:
     """Earliest and latest recording start per project, before any start filter."""
     stamped = sequences.filter(F.col("seq_start").isNotNull())
-    fmt = "yyyy-MM-dd HH:mm:ss"
     return stamped.groupBy("project").agg(
-        F.date_format(F.min("seq_start"), fmt).alias("first_start"),
-        F.date_format(F.max("seq_start"), fmt).alias("last_start"),
+        F.substring(F.min("seq_start").cast("string"), 1, 19).alias("first_start"),
+        F.substring(F.max("seq_start").cast("string"), 1, 19).alias("last_start"),
         F.count("*").alias("n_sequences"),
     )
 

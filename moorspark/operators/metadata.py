@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moorspark.functions.formatting import export_text
-from moorspark.functions.text import strip
+from moorspark.functions.text import format_stamp, strip, to_number
 
 # Values every metadata row carries.
 SHIP = "mooring"
@@ -36,7 +36,7 @@ def project_attributes(deployments: DataFrame) -> DataFrame:
     """Constant depth and station id per project; the project name wins over typed-in values."""
     name = F.col("project")
     depth_in_name = F.regexp_extract(name, r"_([0-9]+)m$", 1)
-    typed_depth = strip(F.col("depth_text")).try_cast("double")
+    typed_depth = to_number(strip(F.col("depth_text")))
     depth = F.when(depth_in_name != "", depth_in_name.cast("double")).otherwise(typed_depth)
     moored = name.contains("uvp6_sn") & name.endswith("m")
     station = F.when(moored, F.concat(F.lit("Mooring_"), F.substring_index(name, "_", -2))).otherwise(
@@ -60,7 +60,7 @@ def sample_metadata(
     )
     values = {
         "ship": F.lit(SHIP),
-        "profileid": F.concat(F.col("cruise"), F.lit("_"), F.date_format("bucket_start", "yyyyMMdd")),
+        "profileid": F.concat(F.col("cruise"), F.lit("_"), F.substring(format_stamp(F.col("bucket_start")), 1, 8)),
         "firstimage": F.lit(FIRST_IMAGE).cast("bigint"),
         "sampletype": F.lit(SAMPLE_TYPE),
         "integrationtime": F.lit(INTEGRATION_TIME).cast("bigint"),
@@ -97,20 +97,24 @@ def header_file_name(project):
     )
 
 
-def metadata_file_lines(metadata: DataFrame, config_label: str = "a") -> DataFrame:
-    """Lines of each project's metadata export for one group: a header row, then one row per sample."""
-    chosen = metadata.filter(F.col("config_label") == config_label)
+def metadata_file_lines(metadata: DataFrame, config_label: str | None = "a") -> DataFrame:
+    """Lines of each project's metadata export for one group: a header row, then one row per sample.
+
+    Without ``config_label`` every group of a project has a file of its own.
+    """
+    chosen = metadata if config_label is None else metadata.filter(F.col("config_label") == config_label)
     texts = [
         export_text(F.col(name), kind, whole_without_fraction=(name == "constantdepth"))
         for name, kind in METADATA_COLUMNS
     ]
-    in_file = Window.partitionBy("project").orderBy("sampledatetime", "filename")
+    in_file = Window.partitionBy("project", "config_label").orderBy("sampledatetime", "filename")
     body = chosen.select(
-        "project", F.row_number().over(in_file).cast("long").alias("line_no"), F.concat_ws(";", *texts).alias("line")
+        "project", "config_label", F.row_number().over(in_file).cast("long").alias("line_no"), F.concat_ws(";", *texts).alias("line")
     )
-    header = chosen.select("project").distinct().select(
-        "project", F.lit(0).cast("long").alias("line_no"),
+    header = chosen.select("project", "config_label").distinct().select(
+        "project", "config_label", F.lit(0).cast("long").alias("line_no"),
         F.lit(";".join(name for name, _ in METADATA_COLUMNS)).alias("line"),
     )
     lines = body.unionByName(header)
-    return lines.select("project", header_file_name(F.col("project")).alias("file_name"), "line_no", "line")
+    name = header_file_name(F.col("project")).alias("file_name")
+    return lines.select("project", *(["config_label"] if config_label is None else []), name, "line_no", "line")

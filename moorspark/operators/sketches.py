@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from moorspark.functions.text import second_key
 
-# Relative standard deviation of the distinct-count sketch: 5% error is five deviations.
-DISTINCT_RSD = 0.01
-# Estimates below this are recounted exactly; a sketch of this size is exact below 1,000 with margin.
-EXACT_BELOW = 2000
+# Base-2 logarithm of the values a distinct-count sketch keeps: exact up to there, under 1% off beyond.
+DISTINCT_LOG_VALUES = 14
 # Rank error of percentile_approx is about 1/accuracy of the count: 0.01% here.
 QUANTILE_ACCURACY = 10000
 # Salt buckets for the two-stage top-k of a project's seconds.
@@ -20,31 +18,17 @@ TOP_K_SALT = 64
 def approx_distinct_tokens(frames: DataFrame) -> DataFrame:
     """Distinct tokens and distinct seconds per project and month.
 
-    A HyperLogLog++ sketch per (project, month) merges map-side.  Groups whose estimate is small
-    are recounted exactly from their own distinct values, which are bounded by the threshold, so
-    small counts are exact and large ones carry the sketch's error.
+    A theta sketch per (project, month) merges map-side in one pass.  It holds small counts exactly and
+    estimates large ones from a fixed number of values.
     """
     keyed = frames.select(
-        "project", F.date_format("ts", "yyyy-MM").alias("month"), "token", second_key(F.col("token")).alias("second")
+        "project", F.substring(F.col("ts").cast("string"), 1, 7).alias("month"), "token",
+        second_key(F.col("token")).alias("second"),
     )
-    approx = keyed.groupBy("project", "month").agg(
-        F.approx_count_distinct("token", DISTINCT_RSD).alias("tokens_est"),
-        F.approx_count_distinct("second", DISTINCT_RSD).alias("seconds_est"),
-    )
-    small = approx.filter((F.col("tokens_est") < EXACT_BELOW) | (F.col("seconds_est") < EXACT_BELOW))
-    exact_rows = keyed.join(small.select("project", "month"), ["project", "month"], "left_semi")
-    exact = exact_rows.groupBy("project", "month").agg(
-        F.countDistinct("token").alias("tokens_exact"), F.countDistinct("second").alias("seconds_exact")
-    )
-    joined = approx.join(exact, ["project", "month"], "left")
-    return joined.select(
-        "project", "month", _exact_when_small("tokens_est", "tokens_exact").cast("long").alias("tokens"),
-        _exact_when_small("seconds_est", "seconds_exact").cast("long").alias("seconds"),
-    )
-
-
-def _exact_when_small(estimate: str, exact: str) -> F.Column:
-    return F.when(F.col(estimate) < EXACT_BELOW, F.col(exact)).otherwise(F.col(estimate))
+    return keyed.groupBy("project", "month").agg(*[
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column, DISTINCT_LOG_VALUES)), F.lit(0)).cast("long").alias(f"{column}s")
+        for column in ("token", "second")
+    ])
 
 
 def frame_interval_quantiles(intervals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moorspark.functions.text import between_equals, decode_text, file_name, numbered, split_lines, strip
+from moorspark.functions.text import between_equals, decode_text, file_name, numbered, split_lines, strip, to_number
 
 # Calibration keys as written in HW files, tried in this order, with the output column and the
 # divisor that converts the value to the metadata unit.
@@ -42,7 +42,7 @@ def scan_calibration(config_files: DataFrame) -> DataFrame:
     key = F.lit(None).cast("string")
     for needle, name, _ in reversed(CALIBRATION_KEYS):
         key = F.when(line.contains(needle), F.lit(name)).otherwise(key)
-    value = strip(between_equals(line)).try_cast("double")
+    value = to_number(strip(between_equals(line)))
     rows = rows.select("project", "rel_path", "l.line_no", key.alias("key"), value.alias("value"))
     order = F.struct("rel_path", "line_no")
     aggs = []

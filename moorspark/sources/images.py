@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,7 +39,8 @@ def _read_archive(data: bytes, keep_bytes: bool):
                 body = archive.read(info)
                 members[info.filename] = (info.file_size, body if keep_bytes else None)
             return members
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError,
+            RuntimeError, zlib.error):
         return None
 
 
@@ -111,7 +113,7 @@ def expand_archives(
 def prefer_members(files: DataFrame) -> DataFrame:
     """One row per (project, download, day, rel_path): an archive member over a loose file."""
     prefer_member = Window.partitionBy("project", "download", "day", "rel_path").orderBy(
-        F.when(F.col("source") == "archive", 0).otherwise(1)
+        F.when(F.col("source") == "archive", 0).otherwise(1), "archive_path"
     )
     return files.withColumn("_rank", F.row_number().over(prefer_member)).filter(F.col("_rank") == 1).drop("_rank")
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,6 +168,16 @@ class KeyedSnapshots:
         return rows
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; empty if nothing was written there yet.  Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_rows(
     spark: SparkSession, rows_path: str, touched_path: str, keys: list[str], schema: T.StructType,
     projects: DataFrame | None = None,
@@ -178,18 +189,12 @@ def latest_rows(
     """
     key_fields = [T.StructField(k, T.StringType()) for k in keys]
     touched_schema = T.StructType([*key_fields, T.StructField("batch", T.IntegerType())])
-    try:
-        touched = spark.read.schema(touched_schema).parquet(touched_path)
-    except Exception:
-        touched = spark.createDataFrame([], touched_schema)
+    touched = read_if_written(spark, touched_path, touched_schema)
     if projects is not None:
         touched = touched.join(projects, "project", "left_semi")
     latest = touched.groupBy(*keys).agg(F.max("batch").alias("batch"))
     snapshot_schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
-    try:
-        snapshots = spark.read.schema(snapshot_schema).parquet(rows_path)
-    except Exception:
-        snapshots = spark.createDataFrame([], snapshot_schema)
+    snapshots = read_if_written(spark, rows_path, snapshot_schema)
     return snapshots.join(latest, [*keys, "batch"], "left_semi").select(*schema.names)
 
 

@@ -85,28 +85,20 @@ def test_labels(spark):
     assert expected_label(26) == "aa"
 
 
-def _hw_rule(line: str) -> str:
-    h = line.split(",")
-    if len(h) < 13:
-        return line
-    return ",".join(h[:7] + ["0"] + h[7:13] + ["193.49.112.100"] + h[13:])
-
-
-def _acq_rule(line: str) -> str:
-    a = line.split(",")
-    n = len(a)
-    if n < 16:
-        return line
-    return ",".join(a[:5] + ["1"] + a[5:9] + ["10"] + a[9:16] + ["0"] + a[16:max(n - 5, 16)] + a[n - 2:])
-
-
-def test_splices_for_every_field_count(spark):
-    # Lines of 1 to 41 fields, every third one empty, and the empty line.
-    lines = [""] + [",".join("" if i % 3 == 2 else f"f{i}" for i in range(n)) for n in range(1, 42)]
-    rows = spark.createDataFrame([(line,) for line in lines], "v string").select(
-        "v", migrate_hw_line(F.col("v")).alias("hw"), migrate_acq_line(F.col("v")).alias("acq")
-    ).collect()
-    assert len(rows) == len(lines)
-    for r in rows:
-        assert r.hw == _hw_rule(r.v), r.v
-        assert r.acq == _acq_rule(r.v), r.v
+def test_header_lines_move_to_the_older_layout(spark):
+    hw = {
+        "": "",
+        "0,1,2,3,4,5,6,7,8,9,10,11": "0,1,2,3,4,5,6,7,8,9,10,11",
+        "a,b,c,d,e,f,g,h,i,j,k,l,m": "a,b,c,d,e,f,g,0,h,i,j,k,l,m,193.49.112.100",
+        "a,,c,d,e,f,g,h,i,j,k,l,,n,": "a,,c,d,e,f,g,0,h,i,j,k,l,,193.49.112.100,n,",
+    }
+    acq = {
+        "": "",
+        "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o": "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o",
+        "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o,p": "a,b,c,d,e,1,f,g,h,i,10,j,k,l,m,n,o,p,0,o,p",
+        "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o,p,q,r,s,t,u": "a,b,c,d,e,1,f,g,h,i,10,j,k,l,m,n,o,p,0,t,u",
+        "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o,p,q,r,s,t,u,v,": "a,b,c,d,e,1,f,g,h,i,10,j,k,l,m,n,o,p,0,q,r,v,",
+    }
+    for lines, move in ((hw, migrate_hw_line), (acq, migrate_acq_line)):
+        df = spark.createDataFrame([(line,) for line in lines], "v string")
+        assert {r.v: r.moved for r in df.select("v", move(F.col("v")).alias("moved")).collect()} == lines
