@@ -102,6 +102,12 @@ def format_stamp(ts: Column) -> Column:
     return F.translate(F.substring(ts.cast("string"), 1, 19), " -:", "-")
 
 
+def write_token(ts: Column, length: Column) -> Column:
+    """The frame token of ``length`` characters that :func:`token_to_ts` reads as ``ts``."""
+    digits = F.rpad(F.substring(ts.cast("string"), 21, 6), 6, "0")
+    return F.when(length > 16, F.concat(format_stamp(ts), F.lit("-"), F.substring(digits, F.lit(1), length - 16))).otherwise(format_stamp(ts))
+
+
 def decode_text(raw: Column) -> Column:
     """Decode bytes as UTF-8 when valid, else as Latin-1, which accepts any byte."""
     as_utf8 = raw.cast("string")

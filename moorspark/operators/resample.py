@@ -15,6 +15,7 @@ from moorspark.functions.text import (
     second_key,
     seconds_between,
     stamp_to_ts,
+    write_token,
 )
 from moorspark.operators.ordered import previous_value
 
@@ -45,6 +46,11 @@ def bucket_index(ts, start, step_us):
     return F.when(offset >= 0, F.floor(offset / step_us)).otherwise(-F.floor(-offset / step_us)).cast("long")
 
 
+def sample_name(bucket_start):
+    """Folder name of the sample that begins at ``bucket_start``."""
+    return F.concat(format_stamp(bucket_start), F.lit(SAMPLE_SUFFIX))
+
+
 def sequence_buckets(groups: DataFrame, deployments: DataFrame, step_settings: DataFrame) -> DataFrame:
     """Per grouped sequence: its label, the project's start and the group's valid step.
 
@@ -69,7 +75,7 @@ def resample_frames(
     placed = placed.withColumn("bucket_index", bucket_index(F.col("ts"), F.col("start_at"), F.col("step_us")))
     placed = placed.withColumn(
         "bucket_start", add_micros(F.col("start_at"), F.col("bucket_index") * F.col("step_us"))
-    ).withColumn("sample", F.concat(format_stamp(F.col("bucket_start")), F.lit(SAMPLE_SUFFIX)))
+    ).withColumn("sample", sample_name(F.col("bucket_start")))
     return placed.select(
         "project", "config_label", "config_index", "rel_path", "seq_id", "line_no", "token", "ts", "payload",
         "bucket_index", "bucket_start", "sample",
@@ -82,18 +88,24 @@ RESAMPLE_COLUMNS = [
 
 
 def sample_summary(sample_frames: DataFrame) -> DataFrame:
-    """Per sample: folder name, frame count, last image number and the first frame in file order."""
-    agg = sample_frames.groupBy("project", "config_label", "bucket_index").agg(
-        F.min("bucket_start").alias("bucket_start"),
-        F.min("sample").alias("filename"),
-        F.count("*").alias("n_frames"),
-        F.min_by("token", F.struct("rel_path", "line_no")).alias("first_token"),
+    """Per sample: folder name, frame count, last image number and the first frame in file order.
+
+    Frames are first counted per log and sample.  That aggregate holds only numbers, so Spark hashes the
+    frames instead of sorting them; the first token is written again from its time and length.
+    """
+    keys = ["project", "config_label", "bucket_index", "bucket_start"]
+    per_log = sample_frames.groupBy(*keys, "rel_path").agg(
+        F.count("*").alias("_frames"),
+        F.min_by("ts", "line_no").alias("_ts"),
+        F.min_by(F.length("token"), "line_no").alias("_length"),
     )
-    return agg.select(
-        "project", "config_label", "bucket_index", "bucket_start", "filename", "n_frames",
-        (F.col("n_frames") - 1).alias("endimg"), "first_token",
-        second_key(F.col("first_token")).alias("sampledatetime"),
+    agg = per_log.groupBy(*keys).agg(
+        F.sum("_frames").alias("n_frames"), F.min_by(F.struct("_ts", "_length"), "rel_path").alias("_first")
     )
+    return agg.select(
+        *keys, sample_name(F.col("bucket_start")).alias("filename"), "n_frames",
+        (F.col("n_frames") - 1).alias("endimg"), write_token(F.col("_first._ts"), F.col("_first._length")).alias("first_token"),
+    ).withColumn("sampledatetime", second_key(F.col("first_token")))
 
 
 def bucket_counts(summary: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from moorspark import jobs
-from moorspark.operators import vignettes
+from moorspark.operators import resample, vignettes
 from moorspark.plans.views import Views
 from moorspark.tables import load_tables
 
@@ -48,6 +48,15 @@ def test_log_text_is_read_once_per_query(spark, small):
         assert len(content_scans) == 1, (name, len(content_scans))
 
 
+def test_samples_are_counted_without_sorting_frames(spark, small, tmp_path):
+    """The first aggregate above the frames hashes them; only its counts per log and sample are sorted."""
+    path = str(tmp_path / "frames")
+    Views(load_tables(spark, small)).sample_frames.write.parquet(path)
+    upwards = reversed(_plan(resample.sample_summary(spark.read.parquet(path))).splitlines())
+    first = next(line for line in upwards if "Aggregate" in line or " Sort " in line)
+    assert "HashAggregate" in first
+
+
 def test_substring_match_equals_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     views = Views(load_tables(spark, folder))
