@@ -14,7 +14,7 @@ from moorspark.operators import quarantine
 from moorspark.plans import batch_run, resample_job
 from moorspark.plans.views import Views
 from moorspark.session import run_folder
-from moorspark.sources import images
+from moorspark.sources import images, logs
 from moorspark.streaming import jobs as streaming_jobs
 from moorspark.tables import load_tables
 
@@ -239,6 +239,18 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def frame_fates(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded frame lines per project by what became of them."""
+    views = _views(spark, folder)
+    frames = logs.parse_frame_lines(logs.log_lines(views.winning_logs), ["seq_start"])
+    return quarantine.frame_fates(frames, views.kept, views.groups, views.t.deployments, views.steps)
+
+
+def sample_image_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each sample folder will take, merged log and images."""
+    return resample_job.sample_image_bytes(_views(spark, folder))
+
+
 # Reports
 def sequence_durations(spark: SparkSession, folder: str) -> DataFrame:
     """First and last frame time, frame count and duration per log."""

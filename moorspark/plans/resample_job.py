@@ -15,7 +15,7 @@ from moorspark.functions.headers import migrate_acq_line, migrate_hw_line
 from moorspark.operators import configs, ingest
 from moorspark.operators.ordered import running_count
 from moorspark.operators.quarantine import quarantine_rejects
-from moorspark.operators.vignettes import unmatched_samples
+from moorspark.operators.vignettes import images_per_sample, unmatched_samples
 from moorspark.plans.views import Views
 from moorspark.session import write_and_reload
 from moorspark.sinks.files import list_files, write_blob_files, write_line_files
@@ -98,6 +98,23 @@ def write_samples_lines(views: Views) -> DataFrame:
     return lines.select(*SAMPLE_KEY, sample_path().alias("path"), "line_no", "line")
 
 
+def sample_image_bytes(views: Views) -> DataFrame:
+    """Bytes that each sample's merged log and images will take, to size the output before a run.
+
+    A merged log has three header lines, and a blank line and the original text for each frame; all end in one
+    line feed.  So frame sizes add up without laying the lines out.
+    """
+    frame = F.octet_length("token") + F.octet_length("payload") + 3
+    body = views.sample_frames.groupBy(*SAMPLE_KEY).agg(F.sum(frame).alias("_body"))
+    heads = merged_headers(views).select(
+        "project", "config_label", (F.octet_length("hw") + F.octet_length("acq") + 3).alias("_head")
+    )
+    images = images_per_sample(views.matches_by_second, views.index, views.summary)
+    sized = body.join(heads, ["project", "config_label"]).join(images, SAMPLE_KEY)
+    log_bytes = (F.col("_head") + F.col("_body")).cast("long")
+    return sized.select(*SAMPLE_KEY, log_bytes.alias("log_bytes"), "image_bytes", (log_bytes + F.col("image_bytes")).alias("total_bytes"))
+
+
 def image_placements(views: Views) -> DataFrame:
     """Each matched image's target in its sample's ``1/`` folder, with its source location."""
     where = views.index.select("project", "rel_path", "download", "day", "archive_path", "length")
