@@ -39,6 +39,11 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()),
     T.StructField("blob", T.BinaryType()),
 ])
+# The store of deliveries is partitioned by batch and by a hash of the key into so many parts.
+STORE_PARTS = 64
+STORE_SCHEMA = T.StructType([
+    *DELIVERY_SCHEMA.fields, T.StructField("batch", T.IntegerType()), T.StructField("part", T.IntegerType()),
+])
 STREAMED = ("log_files", "image_files")
 STATIC = ("deployments", "step_settings", "config_files", "raw_catalog")
 
@@ -123,19 +128,36 @@ class KeyedSnapshots:
     def _keyed(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.withColumns(self.derived) if self.derived else deliveries
 
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(STORE_PARTS)).cast("int")
+
+    def stored(self, wanted: DataFrame) -> DataFrame:
+        """All stored deliveries of the keys in ``wanted``, with their bytes.
+
+        The key lists of past batches tell which batches and parts of the store hold them; only those
+        are read, so a batch does not scan the history of other keys.
+        """
+        spark = wanted.sparkSession
+        past = spark.read.parquet(f"{self.out}/touched").join(wanted, self.keys, "left_semi")
+        batches, parts = past.agg(F.collect_set("batch"), F.collect_set(self._part())).first()
+        store = spark.read.schema(STORE_SCHEMA).parquet(f"{self.out}/store")
+        held = store.filter(F.col("batch").isin(batches) & F.col("part").isin(parts))
+        return self._keyed(held).join(wanted, self.keys, "left_semi").select(*DELIVERY_SCHEMA.names)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch and refresh the snapshots of the keys it touched."""
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.out}/store/batch={batch_id}")
+        parted = self._keyed(batch).select(*DELIVERY_SCHEMA.names, self._part().alias("part"))
+        parted.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(
+            f"{self.out}/store/batch={batch_id}"
+        )
         fresh = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{self.out}/store/batch={batch_id}")
         touched = self._keyed(fresh).select(*self.keys).distinct()
         touched.write.mode("overwrite").parquet(f"{self.out}/touched/batch={batch_id}")
         touched = spark.read.parquet(f"{self.out}/touched/batch={batch_id}")
-        store = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{self.out}/store")
-        scoped_store = self._keyed(store).join(touched, self.keys, "left_semi").drop(*self.derived)
         projects = touched.select("project").distinct()
         scoped_static = {k: v.join(projects, "project", "left_semi") for k, v in self.static.items()}
-        tables = stored_tables(scoped_store, scoped_static)
+        tables = stored_tables(self.stored(touched), scoped_static)
         for name, compute in self.outputs.items():
             compute(tables).write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
         if self.on_batch is not None:

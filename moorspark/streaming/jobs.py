@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from moorspark.functions.text import add_micros, first_part, format_stamp, second_key
 from moorspark.operators import configs, ingest, quarantine, resample, vignettes
 from moorspark.plans.views import Views
+from moorspark.session import write_and_reload
 from moorspark.sinks.files import write_blob_files
 from moorspark.sources import images
-from moorspark.streaming.incremental import KeyedSnapshots, delivery_stream, latest_rows, static_tables
+from moorspark.streaming.incremental import KeyedSnapshots, delivery_stream, latest_rows, read_if_written, static_tables
 from moorspark.tables import Tables
 
 
@@ -50,6 +51,12 @@ def frame_ingest(spark: SparkSession, folder: str, out_root: str, files_per_batc
     return job
 
 
+ADDED_KEYS = ["project", "entry", "download", "day"]
+WRITTEN_SCHEMA = T.StructType([
+    *[T.StructField(name, T.StringType()) for name in ("path", "download", "day")], T.StructField("run", T.IntegerType()),
+])
+
+
 def _added_files(t: Tables) -> DataFrame:
     """Files a skip-mode ingest adds to the raw catalog, with their download entry."""
     flat = ingest.flatten_downloads(t.log_files, t.image_files)
@@ -57,40 +64,45 @@ def _added_files(t: Tables) -> DataFrame:
     return copied.select(
         "project", "entry", F.col("target_path").alias("rel_path"), "length",
         F.concat(F.col("download"), F.lit("/"), F.col("day")).alias("origin"),
+        "download", "day", F.col("rel_path").alias("source"),
     )
 
 
-def _write_accepted(out_root: str):
-    """Write the bytes of files that this micro-batch's rows made part of the catalog.
+def _publish_accepted(job: KeyedSnapshots, spark: SparkSession) -> None:
+    """Write the files of the current catalog that are not written yet, each once.
 
-    A file enters the catalog only in the batch that delivers it, so each accepted file is written
-    once; a replayed batch rewrites the same files under the same names.
+    An earlier delivery may arrive late and take an entry over, so files are written once all that has
+    arrived is decided.  A file that an earlier run wrote and that has left the catalog since is not
+    removed; ``withdrawn`` lists it.
     """
-
-    def write(fresh: DataFrame, tables: Tables, batch_id: int) -> None:
-        flat = ingest.flatten_downloads(tables.log_files, tables.image_files)
-        copied = ingest.skip_decisions(flat, tables.raw_catalog).filter(F.col("action") == "copied")
-        data = F.coalesce(F.col("text").cast("binary"), F.col("blob"))
-        delivered = fresh.select("project", "download", "day", "rel_path", data.alias("data")).dropDuplicates(
-            ["project", "download", "day", "rel_path"]
-        )
-        blobs = copied.join(delivered, ["project", "download", "day", "rel_path"]).select(
-            F.concat(F.col("project"), F.lit("/"), F.col("target_path")).alias("path"), "data"
+    now = job.current(spark, columns=[*ADDED_KEYS, "rel_path", "source"])
+    now = now.withColumn("path", F.concat(F.col("project"), F.lit("/"), F.col("rel_path")))
+    before = read_if_written(spark, f"{job.out}/written", WRITTEN_SCHEMA)
+    run = (before.agg(F.max("run")).first()[0] or 0) + 1
+    todo = write_and_reload(
+        now.join(before, ["path", "download", "day"], "left_anti"), f"{job.out}/planned/run={run}"
+    )
+    if not todo.isEmpty():
+        data = job.stored(todo.select(*job.keys).distinct()).select(
+            "project", "download", "day", F.col("rel_path").alias("source"),
+            F.coalesce(F.col("text").cast("binary"), F.col("blob")).alias("data"),
         )
-        written = write_blob_files(blobs, f"{out_root}/files")
-        written.write.mode("overwrite").parquet(f"{out_root}/written/batch={batch_id}")
-
-    return write
+        keys = ["project", "download", "day", "source"]
+        blobs = todo.select(*keys, "path").join(data, keys).dropDuplicates(keys)
+        write_blob_files(blobs, f"{job.out}/files").write.mode("overwrite").parquet(f"{job.out}/reports/written_files")
+        todo.select("path", "download", "day").write.mode("overwrite").parquet(f"{job.out}/written/run={run}")
+    gone = before.select("path").distinct().join(now, "path", "left_anti")
+    gone.write.mode("overwrite").parquet(f"{job.out}/reports/withdrawn")
 
 
 def ingest_skip_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep each project's raw catalog current under skip-mode ingest as files stream in."""
     static = static_tables(spark, folder, ("raw_catalog",))
     job = KeyedSnapshots(
-        out_root, static, _added_files, on_batch=_write_accepted(out_root),
-        keys=("project", "entry"), derived={"entry": first_part(F.col("rel_path"))},
+        out_root, static, _added_files, keys=("project", "entry"), derived={"entry": first_part(F.col("rel_path"))}
     )
     job.run(delivery_stream(spark, _sources(folder, ["log_files", "image_files"]), files_per_batch))
+    _publish_accepted(job, spark)
     existing = ingest.existing_catalog(static["raw_catalog"])
     return job.current(spark, columns=ingest.CATALOG_COLUMNS, plus=existing)
 

@@ -70,9 +70,17 @@ def test_sample_counts(spark, late_first):
 
 
 def test_catalog(spark, late_first):
-    t = load_tables(spark, late_first)
+    t, out = load_tables(spark, late_first), _out()
     batch = ingest.ingest_skip(ingest.flatten_downloads(t.log_files, t.image_files), t.raw_catalog)
-    _same(streaming.ingest_skip_stream(spark, late_first, _out()), batch)
+    _same(streaming.ingest_skip_stream(spark, late_first, out), batch)
+    added = {(f"{r.project}/{r.rel_path}", r.length) for r in batch.filter("origin != 'existing'").collect()}
+    written = {
+        (os.path.relpath(os.path.join(at, name), f"{out}/files"), os.path.getsize(os.path.join(at, name)))
+        for at, _, names in os.walk(f"{out}/files") for name in names
+    }
+    assert written == added
+    streaming.ingest_skip_stream(spark, late_first, out)
+    assert os.listdir(f"{out}/written") == ["run=1"]
 
 
 def test_late_redeliveries(spark, late_first):
