@@ -217,6 +217,11 @@ def write_metadata_all_groups(spark: SparkSession, folder: str) -> DataFrame:
     return batch_run.write_all_metadata(views, run_folder(spark, "write_all_metadata"))
 
 
+def place_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Images copied into the samples whose frame tokens their path contains; one row per file."""
+    return resample_job.place_images(_views(spark, folder), run_folder(spark, "place_images"))
+
+
 def resample_projects(spark: SparkSession, folder: str) -> DataFrame:
     """The whole re-sampling job; one row per sample written."""
     views = _views(spark, folder)
@@ -367,8 +372,6 @@ def busiest_seconds(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.busiest_seconds(_views(spark, folder).frames, 10)
 
 
-
-
 # Streams
 def stream_frame_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Frames parsed from logs as they stream in; bad lines are quarantined per batch."""

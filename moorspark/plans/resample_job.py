@@ -15,7 +15,7 @@ from moorspark.functions.headers import migrate_acq_line, migrate_hw_line
 from moorspark.operators import configs, ingest
 from moorspark.operators.ordered import running_count
 from moorspark.operators.quarantine import quarantine_rejects
-from moorspark.operators.vignettes import images_per_sample, unmatched_samples
+from moorspark.operators.vignettes import images_per_sample, match_vignettes_substring, unmatched_samples
 from moorspark.plans.views import Views
 from moorspark.session import write_and_reload
 from moorspark.sinks.files import list_files, write_blob_files, write_line_files
@@ -44,10 +44,13 @@ def merged_headers(views: Views) -> DataFrame:
     """The three header lines of each group's merged logs, in the 2021 layout.
 
     The HW and ACQ lines are the source log's last lines starting with ``HW`` and ``ACQ`` in any
-    case, as ``extract_headers`` finds them, migrated when the log has the 2023 layout.
+    case, as ``extract_headers`` finds them, migrated when the log has the 2023 layout.  The sequence
+    table names the delivery of each source log, so only the text of those few logs is looked at.
     """
-    sources = header_sources(views.groups)
-    logs = views.stamped_logs.join(sources, ["project", "rel_path"])
+    delivered = views.sequences.select("project", "rel_path", "download", "day")
+    sources = header_sources(views.groups).join(delivered, ["project", "rel_path"])
+    keys = ["project", "download", "day", "rel_path"]
+    logs = views.t.log_files.join(sources, keys).dropDuplicates([*keys, "config_label"])
     heads = header_values(F.col("content"))
     modern = heads["layout"] == "2023"
     hw = F.when(modern, migrate_hw_line(heads["hw"])).otherwise(heads["hw"])
@@ -115,10 +118,10 @@ def sample_image_bytes(views: Views) -> DataFrame:
     return sized.select(*SAMPLE_KEY, log_bytes.alias("log_bytes"), "image_bytes", (log_bytes + F.col("image_bytes")).alias("total_bytes"))
 
 
-def image_placements(views: Views) -> DataFrame:
+def image_placements(views: Views, matches: DataFrame) -> DataFrame:
     """Each matched image's target in its sample's ``1/`` folder, with its source location."""
     where = views.index.select("project", "rel_path", "download", "day", "archive_path", "length")
-    placed = views.matches_by_second.join(where, ["project", "rel_path"])
+    placed = matches.join(where, ["project", "rel_path"])
     return placed.select(
         *SAMPLE_KEY, "rel_path", "download", "day", "archive_path", "length",
         F.concat(F.lit("raw_"), F.col("config_label"), F.lit("/"), F.col("target")).alias("path"),
@@ -126,20 +129,24 @@ def image_placements(views: Views) -> DataFrame:
 
 
 def placement_bytes(views: Views, placements: DataFrame) -> DataFrame:
-    """Bytes of the placed images: loose files by path, members only from the archives needed."""
+    """Bytes of the placed images: loose files by path, members only from the archives needed.
+
+    Repeated rows of a delivery are dropped by the keys of the join, which needs no further shuffle.
+    """
+    keys = ["project", "download", "day", "rel_path"]
     loose = placements.filter(F.col("archive_path").isNull()).join(
         views.t.image_files.select("project", "download", "day", "rel_path", F.col("content").alias("data")),
-        ["project", "download", "day", "rel_path"],
-    ).dropDuplicates(["project", "path"])
+        keys,
+    ).dropDuplicates([*keys, "path"])
     wanted = placements.filter(F.col("archive_path").isNotNull())
     archives = views.t.image_files.join(
         wanted.select("project", "download", "day", F.col("archive_path").alias("rel_path")).distinct(),
-        ["project", "download", "day", "rel_path"], "left_semi",
+        keys, "left_semi",
     )
     members = images.archive_members(archives, keep_bytes=True).filter(F.col("readable")).select(
-        "project", "download", "day", "rel_path", F.col("content").alias("data")
+        *keys, "archive_path", F.col("content").alias("data")
     )
-    packed = wanted.join(members, ["project", "download", "day", "rel_path"]).dropDuplicates(["project", "path"])
+    packed = wanted.join(members, [*keys, "archive_path"]).dropDuplicates([*keys, "archive_path", "path"])
     cols = ["project", "path", "data", *SAMPLE_KEY[1:]]
     return loose.select(*cols).unionByName(packed.select(*cols))
 
@@ -154,7 +161,7 @@ def sequence_copies(views: Views) -> DataFrame:
         "project", "download", "day", "rel_path", F.lit("image").alias("kind"), F.col("content").alias("data")
     )
     keys = ["project", "download", "day", "rel_path", "kind"]
-    with_bytes = routes.join(logs.unionByName(imgs).dropDuplicates(keys), keys)
+    with_bytes = routes.join(logs.unionByName(imgs), keys).dropDuplicates([*keys, "target"])
     return with_bytes.select("project", F.col("target").alias("path"), "data", "length")
 
 
@@ -174,6 +181,27 @@ def sample_results(views: Views) -> DataFrame:
     return joined.select(*RESULT_COLUMNS[:-1], F.coalesce("n_images", F.lit(0)).cast("long").alias("n_images"))
 
 
+def place_images(views: Views, out_root: str) -> DataFrame:
+    """Copy every image into the folder of each sample whose frame tokens its path contains.
+
+    Writes ``<project>/raw_<label>/<sample>/1/<image name>`` below ``files/`` and returns one row per file
+    with the SHA-256 of its bytes.  Of several images for one path, the last by ``rel_path`` is placed.
+    Archives that cannot be read are listed in ``reports/bad_archives``.
+    """
+    matches = match_vignettes_substring(views.index, views.sample_frames)
+    last = matches.groupBy(*SAMPLE_KEY, "target").agg(F.max("rel_path").alias("rel_path"))
+    placed = write_and_reload(image_placements(views, last), f"{out_root}/tables/placements")
+    written = write_and_reload(
+        write_blob_files(_in_project(placement_bytes(views, placed)), f"{out_root}/{FILES}"), f"{out_root}/reports/written_images"
+    )
+    views.bad_archives.write.mode("overwrite").parquet(f"{out_root}/reports/bad_archives")
+    file = F.concat(F.col("project"), F.lit("/"), placed["path"])
+    return placed.join(written.select(F.col("path").alias("_file"), "bytes", "sha256"), file == F.col("_file")).select(
+        "project", "path", "config_label", "sample", F.col("rel_path").alias("source_path"), "archive_path",
+        F.col("bytes").alias("length"), "sha256",
+    )
+
+
 def run_resample(views: Views, out_root: str, resume: bool = False, persist: bool = True) -> DataFrame:
     """Run the whole re-sampling job into ``out_root``; return one row per sample.
 
@@ -187,7 +215,7 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
     if persist:
         views = views.persisted(f"{out_root}/tables")
     lines = _in_project(write_samples_lines(views))
-    placements = _in_project(image_placements(views))
+    placements = _in_project(image_placements(views, views.matches_by_second))
     copies = _in_project(sequence_copies(views))
 
     planned_logs = lines.groupBy("project", *SAMPLE_KEY[1:], "path").agg(
@@ -196,8 +224,11 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
     planned = planned_logs.unionByName(placements.select("project", *SAMPLE_KEY[1:], "path", "length"))
     files_root = f"{out_root}/{FILES}"
     if resume:
+        routed = ingest.route_sequences(views.flat, views.groups).select("project", F.col("target").alias("path"))
+        paths = planned.select("path").unionByName(_in_project(routed).select("path"))
+        folders = paths.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder"))
         existing = write_and_reload(
-            list_files(spark, files_root).withColumnRenamed("length", "_held"), f"{out_root}/tables/existing"
+            list_files(folders, files_root).withColumnRenamed("length", "_held"), f"{out_root}/tables/existing"
         )
         status = planned.join(existing, "path", "left").withColumn(
             "_done", F.coalesce(F.col("_held") == F.col("length"), F.lit(False))

@@ -28,17 +28,20 @@ def _safe_member(name: str) -> bool:
     return ".." not in name.replace("\\", "/").split("/")
 
 
-def _read_archive(data: bytes, keep_bytes: bool):
-    """Members of one archive as (name, size, bytes); None when the archive cannot be read whole."""
+def _read_archive(data: bytes) -> dict[str, zipfile.ZipInfo] | None:
+    """Members of one archive by name; None when the archive cannot be read whole.
+
+    Every member is unpacked once, piece by piece, so that a damaged archive is known before any of its
+    members is handed on and no archive is held unpacked.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            members = {}
-            for info in archive.infolist():
-                if info.is_dir() or not _safe_member(info.filename):
-                    continue
-                body = archive.read(info)
-                members[info.filename] = (info.file_size, body if keep_bytes else None)
-            return members
+            infos = [i for i in archive.infolist() if not i.is_dir() and _safe_member(i.filename)]
+            for info in infos:
+                with archive.open(info) as member:
+                    while member.read(1 << 20):
+                        pass
+            return {i.filename: i for i in infos}
     except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError,
             RuntimeError, zlib.error):
         return None
@@ -50,16 +53,19 @@ def _expand(keep_bytes: bool):
         for batch in batches:
             for rec in batch.itertuples(index=False):
                 folder = rec.rel_path.rsplit("/", 1)[0] + "/" if "/" in rec.rel_path else ""
-                members = _read_archive(rec.content, keep_bytes)
+                members = _read_archive(rec.content)
                 if members is None:
                     rows.append((rec.project, rec.download, rec.day, rec.rel_path, None, None, rec.rel_path, False))
                     continue
-                for name, (length, body) in members.items():
-                    rows.append((rec.project, rec.download, rec.day, folder + name, length, body, rec.rel_path, True))
-                    size += length if keep_bytes else 0
-                if size >= _BATCH_BYTES:
-                    yield pd.DataFrame(rows, columns=_COLUMNS)
-                    rows, size = [], 0
+                with zipfile.ZipFile(io.BytesIO(rec.content)) as archive:
+                    for name, info in members.items():
+                        body = archive.read(info) if keep_bytes else None
+                        at = (rec.project, rec.download, rec.day, folder + name)
+                        rows.append((*at, info.file_size, body, rec.rel_path, True))
+                        size += len(body or b"")
+                        if size >= _BATCH_BYTES:
+                            yield pd.DataFrame(rows, columns=_COLUMNS)
+                            rows, size = [], 0
         if rows:
             yield pd.DataFrame(rows, columns=_COLUMNS)
 
@@ -111,9 +117,12 @@ def expand_archives(
 
 
 def prefer_members(files: DataFrame) -> DataFrame:
-    """One row per (project, download, day, rel_path): an archive member over a loose file."""
+    """One row per (project, download, day, rel_path): an archive member over a loose file.
+
+    If several archives hold a member at one path, that of the last archive by path counts.
+    """
     prefer_member = Window.partitionBy("project", "download", "day", "rel_path").orderBy(
-        F.when(F.col("source") == "archive", 0).otherwise(1), "archive_path"
+        F.when(F.col("source") == "archive", 0).otherwise(1), F.desc("archive_path")
     )
     return files.withColumn("_rank", F.row_number().over(prefer_member)).filter(F.col("_rank") == 1).drop("_rank")
 

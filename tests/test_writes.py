@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from moorspark.operators import ingest
 from moorspark.operators.migrate import migrate_logs
-from moorspark.plans import batch_run
+from moorspark.operators.vignettes import match_vignettes_substring
+from moorspark.plans import batch_run, resample_job
 from moorspark.plans.views import Views
-from moorspark.sinks.files import list_files
 from moorspark.tables import load_tables
 
 
@@ -36,10 +37,28 @@ def test_ingest_writes_exactly_the_copied_files(spark, views, tmp_path):
     copied = {
         (f"{r.project}/{r.rel_path}", r.length) for r in catalog.filter(F.col("origin") != "existing").collect()
     }
-    written = {(r.path, r.length) for r in list_files(spark, f"{out}/files").collect()}
+    root = f"{out}/files"
+    written = {
+        (os.path.relpath(os.path.join(at, name), root), os.path.getsize(os.path.join(at, name)))
+        for at, _, names in os.walk(root) for name in names
+    }
     assert written == copied
 
 
+def test_placed_images_are_the_last_match_for_each_path(views, tmp_path):
+    out = str(tmp_path / "images")
+    rows = resample_job.place_images(views, out).collect()
+    last = {}
+    for m in match_vignettes_substring(views.index, views.sample_frames).collect():
+        key = (m.project, f"raw_{m.config_label}/{m.target}")
+        last[key] = max(last.get(key, ""), m.rel_path)
+    assert rows and {(r.project, r.path): r.source_path for r in rows} == last and len(rows) == len(last)
+    for r in rows:
+        with open(f"{out}/files/{r.project}/{r.path}", "rb") as file:
+            data = file.read()
+        assert (len(data), hashlib.sha256(data).hexdigest()) == (r.length, r.sha256)
+
+
 def test_migrating_migrated_logs_changes_nothing(views):
     first = migrate_logs(views.t.log_files).cache()
     assert first.filter(F.col("status") == "migrated").count() > 0
