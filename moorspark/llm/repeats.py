@@ -36,7 +36,13 @@ _LOW = U64((1 << 24) - 1)
 _CHUNK = 1 << 20
 #: Bits of ``pos`` below the first window: 16 to tell texts with one id apart, 8 for the windows of a run.
 _DONE, _MANY, _COUNT = 128, 64, 63
-_RUN = "key long, sig long, doc long, pos long"
+#: Bits of ``pos`` from here on: how far the anchor is from the first window, until the run is judged.
+_ANCHOR = 56
+_PLACE = np.int64((1 << _ANCHOR) - 1)
+#: ``key`` holds 32 bits of the anchor's rank and 16 of each side's.  They only gather runs to compare; whether
+#: two runs are equal is told by ``text``, the full rank of all their tokens.
+_RUN = "key long, text long, doc long, pos long"
+_SIDES = U64(0xFFFFFFFF)
 _NO_ID = np.iinfo(np.int64).max
 
 Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -123,20 +129,18 @@ def _runs(tokenize: Tokens, n: int, k: int, rule: str):
                     found = np.zeros(len(lo), U64)
                     found[some] = np.maximum(_rank_of(rank, k, start[some], k + half, k + half) >> U64(48), U64(1))
                     side.append(found)
-                text = (text & ~U64(0x3FFFFFFFFF)) | (at - lo).astype(U64) << U64(32)
-                sig = text | (side[0] << U64(16)) | side[1]
+                key = (rank[at] & ~_SIDES) | (side[0] << U64(16)) | side[1]
                 row = np.searchsorted(starts, lo + c, "right") - 1
-                pos = (lo + c - starts[row]) << 24 | tags[row] << 8 | count
-                yield from _settled(rank[at], sig, ids[row], pos, rule)
+                pos = (at - lo) << _ANCHOR | (lo + c - starts[row]) << 24 | tags[row] << 8 | count
+                yield from _settled(key, text, ids[row], pos, rule)
 
     return work
 
 
-def _settled(key: np.ndarray, sig: np.ndarray, doc: np.ndarray, pos: np.ndarray, rule: str) -> Iterator[pa.RecordBatch]:
+def _settled(key: np.ndarray, text: np.ndarray, doc: np.ndarray, pos: np.ndarray, rule: str) -> Iterator[pa.RecordBatch]:
     """Rows of one batch: equal runs become one row, and marks for those known to be repeats."""
-    text = sig >> U64(32)
     order = np.lexsort((doc, text, key))
-    key, sig, text, doc, pos = (x[order] for x in (key, sig, text, doc, pos))
+    key, text, doc, pos = (x[order] for x in (key, text, doc, pos))
     new = _firsts(key, text)
     group, begins = np.cumsum(new) - 1, np.flatnonzero(new)
     if rule == EARLIER:
@@ -146,7 +150,7 @@ def _settled(key: np.ndarray, sig: np.ndarray, doc: np.ndarray, pos: np.ndarray,
         many = np.diff(np.append(begins, len(key)))[group] > 1
         done, keep = many, new
         pos = np.where(many, pos | _MANY, pos)
-    d, p = doc[done], pos[done]
+    d, p = doc[done], pos[done] & _PLACE
     if len(d):  # neighbouring runs join to one mark
         order = np.lexsort((p, d))
         d, p = d[order], p[order]
@@ -155,12 +159,12 @@ def _settled(key: np.ndarray, sig: np.ndarray, doc: np.ndarray, pos: np.ndarray,
         joined[1:] = (d[1:] != d[:-1]) | (tag[1:] != tag[:-1]) | (first[1:] != (first + count)[:-1])
         begins = np.flatnonzero(joined)
         d, p, count = d[begins], p[begins], np.add.reduceat(count, begins)
-        yield _rows(mix(d.astype(U64) ^ mix(p.astype(U64))), count, d, (p & ~np.int64(255)) | _DONE, names=["key", "sig", "doc", "pos"])
-    yield _rows(key[keep], sig[keep], doc[keep], pos[keep], names=["key", "sig", "doc", "pos"])
+        yield _rows(mix(d.astype(U64) ^ mix(p.astype(U64))), count, d, (p & ~np.int64(255)) | _DONE, names=["key", "text", "doc", "pos"])
+    yield _rows(key[keep], text[keep], doc[keep], pos[keep], names=["key", "text", "doc", "pos"])
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch], least: int = 1 << 18) -> Iterator[list[np.ndarray]]:
-    """Columns of rows sorted by ``key``, in parts that never split a key."""
+    """Columns of rows sorted by ``key``, in parts that never split an anchor."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -169,7 +173,7 @@ def _whole_keys(batches: Iterator[pa.RecordBatch], least: int = 1 << 18) -> Iter
         if size < least:
             continue
         table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        key = table.column("key").to_numpy()
+        key = table.column("key").to_numpy() >> 32
         cut = int(np.searchsorted(key, key[-1]))
         if cut:
             yield [x.to_numpy() for x in table.slice(0, cut).columns]
@@ -199,13 +203,13 @@ def _judge(n: int, k: int, rule: str):
     half = (n - k + 1) // 2
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, sig, doc, pos in _whole_keys(batches):
+        for key, text, doc, pos in _whole_keys(batches):
             ready = (pos & _DONE) > 0
-            out = [(doc[ready], pos[ready], sig[ready])]
-            key, sig, doc, pos = (x[~ready] for x in (key, sig.view(U64), doc, pos))
-            text = sig >> U64(32)
+            out = [(doc[ready], pos[ready], text[ready])]
+            key, text, doc, pos = (x[~ready] for x in (key.view(U64), text.view(U64), doc, pos))
             order = np.lexsort((doc, text, key))
-            key, sig, text, doc, pos = (x[order] for x in (key, sig, text, doc, pos))
+            key, text, doc, pos = (x[order] for x in (key, text, doc, pos))
+            anchor, pos = pos >> _ANCHOR, pos & _PLACE
             new = _firsts(key, text)
             if len(new):
                 group, begins = np.cumsum(new) - 1, np.flatnonzero(new)
@@ -217,9 +221,9 @@ def _judge(n: int, k: int, rule: str):
                     left = new
                     pos = np.where(done, pos | _MANY, pos)
                 out.append((doc[done], pos[done], pos[done] & _COUNT))
-                key, sig, text, doc, pos = (x[left] for x in (key, sig, text, doc, pos))
-                left, right = _differ(key, sig >> U64(16) & U64(0xFFFF), text), _differ(key, sig & U64(0xFFFF), text)
-                anchor, count = (text & U64(63)).astype(np.int64), pos & _COUNT
+                key, text, doc, pos, anchor = (x[left] for x in (key, text, doc, pos, anchor))
+                near, count = key & ~_SIDES, pos & _COUNT
+                left, right = _differ(near, key >> U64(16) & U64(0xFFFF), text), _differ(near, key & U64(0xFFFF), text)
                 first = np.where(left, 0, np.maximum(anchor + k + half - n, 0))
                 end = np.where(right, count, np.minimum(anchor - half + 1, count))
                 again = (left | right) & (first < end)
@@ -255,13 +259,13 @@ def _windows(tokenize: Tokens, n: int, k: int, rule: str):
                     rank = _ranks(part, k)
                     start = first[a:b] - c
                     whole = _rank_of(rank, k, start, np.int64(n), n)
-                    yield from _settled(whole, mix(whole ^ rank[start]) & ~U64(0xFFFFFFFF), ids[a:b], pos[a:b], rule)
+                    yield from _settled(whole & ~_SIDES, mix(whole ^ rank[start]), ids[a:b], pos[a:b], rule)
 
     return work
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
-    return rows.repartition("key").sortWithinPartitions("key")
+    return rows.repartition(F.shiftright("key", 32)).sortWithinPartitions("key")
 
 
 def find_repeats(docs: DataFrame, tokenize: Tokens, n: int, k: int, rule: str) -> DataFrame:

@@ -64,3 +64,11 @@ def test_empty_table_and_shared_ids(spark):
     rows = [(1, long), (2, long), (2, other), (None, other)]
     got = remove_earlier_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in got) == [(0, 0), (1, len(long)), (2, 0), (2, len(other))]
+
+
+def test_own_text_after_a_common_phrase_stays(spark):
+    """Many invented texts that share 40 bytes, too few for a repeat, and go on differently."""
+    rng = random.Random(4)
+    rows = [(i, "This phrase opens every text that we see" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40))) for i in range(60000)]
+    found = remove_earlier_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("size(removed) > 0").count() == 0
