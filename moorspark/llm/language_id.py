@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorspark.llm.arrays import U64, mix, slices, span_hashes
+from moorspark.session import run_folder, write_and_reload
 
 LONGEST = 4
 UNKNOWN = "und"
@@ -32,6 +33,7 @@ class Words:
     hashes: np.ndarray
     word: np.ndarray
     row: np.ndarray
+    flat: np.ndarray
     codes: np.ndarray
     first: np.ndarray
     end: np.ndarray
@@ -45,7 +47,7 @@ def _words(texts: list[str]) -> Words:
     first, end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
     codes = mix(flat.astype(U64) + U64(1))
     hashes, one, word = np.unique(span_hashes(codes, first, end), return_index=True, return_inverse=True)
-    return Words(hashes, word, np.searchsorted(starts, first, "right") - 1, codes, first[one], end[one])
+    return Words(hashes, word, np.searchsorted(starts, first, "right") - 1, flat, codes, first[one], end[one])
 
 
 def _grams(words: Words, of: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,66 +98,68 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of known words (size 0) and letter sequences, sorted by hash."""
+    """Log frequencies by language of all words (size 0) and letter sequences seen in training.
+
+    ``table`` has all of them, as ``size``, ``key`` and ``logs``.  The most frequent words are also at hand in
+    ``keys``, sorted, and ``logs``, which spares looking up most words of a text in the table.
+    """
 
     langs: list[str]
-    keys: list[np.ndarray]
-    logs: list[np.ndarray]
+    table: DataFrame
+    keys: np.ndarray
+    logs: np.ndarray
 
-    def find(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row in ``logs[size]`` of each hash, and whether it is known."""
-        keys = self.keys[size]
-        if not len(keys):
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row in ``logs`` of each word, and whether it is at hand."""
+        if not len(self.keys):
             return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        return at, keys[at] == hashes
-
-    def score(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Best language of each text and its share of the probability."""
-        words = _words(texts)
-        scores = np.zeros((len(words.hashes), len(self.langs)))
-        at, known = self.find(0, words.hashes)
-        scores[known] = self.logs[0][at[known]]
-        left = np.flatnonzero(~known)
-        for size in range(LONGEST, 0, -1):
-            grams, word = _grams(words, left, size)
-            at, known = self.find(size, grams)
-            n = np.bincount(word[known], minlength=len(scores))
-            for i in range(len(self.langs)):
-                total = np.bincount(word[known], self.logs[size][at[known], i], len(scores))
-                scores[n > 0, i] = total[n > 0] / n[n > 0]
-            left = left[n[left] == 0]
-        total = np.stack([np.bincount(words.row, scores[words.word, i], len(texts)) for i in range(len(self.langs))], 1) if self.langs else np.zeros((len(texts), 1))
-        share = np.exp(total - total.max(1, keepdims=True))
-        share /= share.sum(1, keepdims=True)
-        some = np.bincount(words.row, minlength=len(texts)) > 0
-        best = share.argmax(1)
-        return [self.langs[b] if s and self.langs else UNKNOWN for b, s in zip(best, some, strict=True)], np.where(some & bool(self.langs), share.max(1), 0.0)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return at, self.keys[at] == hashes
 
 
 def learn_languages(docs: DataFrame, vocabulary: int = 200_000) -> LanguageModel:
     """Learn from the texts of all rows with a ``lang``.
 
-    Counts cover every word and letter sequence of these texts.  The model keeps the ``vocabulary`` most
-    frequent words and as many sequences of each length, which bounds its size; other words are scored by
-    their letters.  Rows without text or ``lang`` teach nothing.
+    The model has every word and letter sequence of these texts, in a table of the shared folder.
+    ``vocabulary`` is how many words are kept at hand besides; results don't depend on it.  Rows without text
+    or ``lang`` teach nothing.
     """
     rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    counts = rows.mapInArrow(_counts, "lang string, size int, key long, n long")
-    by_key = counts.groupBy("size", "key", "lang").agg(F.sum("n").alias("n")).groupBy("size", "key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
-    by_key = by_key.persist()
     langs = sorted(r[0] for r in docs.where("lang IS NOT NULL").select(F.col("lang").cast("string")).distinct().collect())
-    keys, logs = [], []
-    for size in range(LONGEST + 1):
-        top = by_key.where(F.col("size") == size).orderBy(F.desc("n"), "key").limit(vocabulary)
-        table = top.select("key", *[F.coalesce(F.col("by")[lang], F.lit(0)).alias(f"n{i}") for i, lang in enumerate(langs)]).toArrow()
-        key = table.column("key").to_numpy().astype(np.int64).view(U64)
-        n = np.stack([c.to_numpy() for c in table.columns[1:]], 1).astype(float) if langs else np.zeros((0, 0))
-        order = np.argsort(key)
-        keys.append(key[order])
-        logs.append(np.log((n[order] + 0.1) / (n.sum(0) + 0.1 * len(n) + 1)).astype(np.float32))
-    by_key.unpersist()
-    return LanguageModel(langs, keys, logs)
+    counts = rows.mapInArrow(_counts, "lang string, size int, key long, n long")
+    by_lang = F.array(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).cast("double") for lang in langs]).cast("array<double>")
+    counts = write_and_reload(counts.groupBy("size", "key").agg(by_lang.alias("n")), f"{run_folder(docs.sparkSession, 'languages')}/counts")
+    totals = counts.groupBy("size").agg(F.count("*").alias("keys"), F.array(*[F.sum(F.col("n")[i]) for i in range(len(langs))]).cast("array<double>").alias("n")).collect()
+    if not totals or not langs:
+        return LanguageModel([], counts, np.zeros(0, U64), np.zeros((0, 0)))
+    total = F.create_map(*[x for r in totals for x in (F.lit(r["size"]), F.array(*[F.lit(n + 0.1 * r["keys"] + 1) for n in r["n"]]))])
+    logs = F.zip_with("n", total[F.col("size")], lambda n, of: F.log((n + 0.1) / of))
+    table = counts.select("size", "key", logs.alias("logs"))
+    often = F.aggregate("n", F.lit(0.0), lambda a, b: a + b)
+    top = counts.where("size = 0").orderBy(often.desc(), "key").limit(vocabulary).select("key", logs.alias("logs")).toArrow().combine_chunks()
+    key = top.column("key").to_numpy().view(U64)
+    order = np.argsort(key)
+    values = pa.concat_arrays([c.flatten() for c in top.column("logs").chunks]).to_numpy() if len(key) else np.zeros(0)
+    return LanguageModel(langs, table, key[order], values.reshape(len(key), len(langs))[order])
+
+
+def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All letter sequences of words."""
+    for batch in slices(batches, 1 << 18):
+        words = _words(batch.column("text").to_pylist())
+        for size in range(1, LONGEST + 1):
+            grams, word = _grams(words, np.arange(len(words.hashes)), size)
+            yield pa.RecordBatch.from_arrays([pa.array(words.hashes[word].view(np.int64)), pa.array(np.full(len(word), size, np.int32)), pa.array(grams.view(np.int64))], ["word", "size", "key"])
+
+
+def _look_up(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """``key`` and ``logs`` of words (``key`` and ``text``): their own, or the mean of their longest known letter sequences."""
+    known = model.table.where("size = 0").select("key", "logs")
+    new = words.join(known, "key", "left_anti").select("text").mapInArrow(_letters, "word long, size int, key long")
+    mean = F.array(*[F.avg(F.col("logs")[i]) for i in range(len(model.langs))])
+    spelled = new.join(model.table.where("size > 0"), ["size", "key"]).groupBy("word", "size").agg(mean.alias("logs"))
+    spelled = spelled.groupBy(F.col("word").alias("key")).agg(F.max_by("logs", "size").alias("logs"))
+    return words.join(known, "key").select("key", "logs").unionByName(spelled)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -163,12 +167,36 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text and one without letters give ``und`` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not model.langs:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    langs, find = model.langs, LanguageModel(model.langs, None, model.keys, model.logs)
+    shared = docs.sparkSession.sparkContext.broadcast(find)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums over the words at hand, and the other words of each text."""
         for batch in slices(batches):
-            lang, score = shared.value.score(batch.column("text").fill_null("").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
-
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(work, "doc_id long, lang_pred string, score double")
+            words = _words(batch.column("text").fill_null("").to_pylist())
+            at, known = shared.value.find(words.hashes)
+            here, rows = known[words.word], batch.num_rows
+            sums = np.stack([np.bincount(words.row[here], shared.value.logs[at[words.word[here]], i], rows) for i in range(len(langs))], 1)
+            pairs, n = np.unique(words.row[~here] * len(words.hashes) + words.word[~here], return_counts=True)
+            row, word = np.divmod(pairs, max(len(words.hashes), 1))
+            other, nth = np.unique(word, return_inverse=True)
+            texts = pa.array([words.flat[words.first[w]:words.end[w]].tobytes().decode("utf-32-le") for w in other], pa.string())
+            rest = pa.StructArray.from_arrays([pa.array(words.hashes[word].view(np.int64)), texts.take(pa.array(nth)), pa.array(n.astype(np.int64))], ["key", "text", "n"])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(np.bincount(words.row, minlength=rows) > 0),
+                pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * len(langs)), pa.array(sums.ravel())),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)), rest)], ["doc_id", "some", "sums", "rest"])
+
+    texts = docs.mapInArrow(work, "doc_id long, some boolean, sums array<double>, rest array<struct<key: long, text: string, n: long>>")
+    texts = write_and_reload(texts.withColumn("row", F.monotonically_increasing_id()), f"{run_folder(docs.sparkSession, 'languages')}/texts")
+    rest = texts.select("row", F.explode("rest").alias("w")).select("row", "w.*")
+    scores = _look_up(rest.groupBy("key").agg(F.min("text").alias("text")), model)
+    more = rest.join(scores, "key").groupBy("row").agg(F.array(*[F.sum(F.col("n") * F.col("logs")[i]) for i in range(len(langs))]).alias("more"))
+    total = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda a, b: a + b))
+    found = texts.select("row", "doc_id", "some", "sums").join(more, "row", "left").select("doc_id", "some", total.alias("total")).withColumn("best", F.array_max("total"))
+    share = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))
+    lang = F.array(*[F.lit(x) for x in langs])[(F.array_position("total", F.col("best")) - 1).cast("int")]
+    return found.select("doc_id", F.when(F.col("some"), lang).otherwise(UNKNOWN).alias("lang_pred"), F.when(F.col("some"), share).otherwise(0.0).alias("score"))

@@ -179,6 +179,17 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert {r.score for r in score_quality(docs, learn_quality(docs, labels.where("false"))).collect()} == {0.5}
 
 
+def test_rare_words_of_a_small_language_count(spark):
+    """Two made-up languages with the same letters; the words of the small one are all rarer than those of the large one."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    large, small = [word() for _ in range(300)], [word() for _ in range(40)]
+    texts = [" ".join(rng.choices(large, k=60)) for _ in range(200)] + [" ".join(rng.choices(small, k=12)) for _ in range(30)]
+    docs = documents(spark, texts, lang=["en"] * 200 + ["xx"] * 30)
+    few, all_of_them = ({r.doc_id: (r.lang_pred, round(r.score, 6)) for r in identify_languages(docs, learn_languages(docs, n)).collect()} for n in (50, 100_000))
+    assert few == all_of_them and all(lang == ("en" if i < 200 else "xx") for i, (lang, _) in few.items())
+
+
 def test_benchmark_items(spark):
     rng = random.Random(7)
     fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
