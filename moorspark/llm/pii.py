@@ -50,29 +50,37 @@ def find_identifiers(text: Column) -> Column:
     return F.concat(email, F.filter(_locate(text, IP, "ip"), small), F.filter(_locate(text, CARD, "card"), card), F.filter(_locate(text, PHONE, "phone"), phone))
 
 
-def revealing_terms(docs: DataFrame, reach: int = 60, least: int = 3, share: float = 0.5, bits: float = 8.0) -> DataFrame:
+def revealing_terms(docs: DataFrame, share: float = 0.5, prior: float = 1.5, bits: float = 8.0) -> DataFrame:
     """``doc_id`` and ``terms``: words in a document that give away a protected entity.
 
-    ``docs`` has ``doc_id``, ``text`` and ``found`` spans.  A term is a word of three letters or more that
-    stands within ``reach`` characters of an entity in at least ``least`` different surroundings, so that
-    copies of one text are no evidence.  It reveals the entity if documents with the term are about the
-    entity in a ``share`` of cases, and learning the term makes the entity 2**``bits`` times likelier.
+    ``docs`` has ``doc_id``, ``text`` and ``found`` spans.  A term is a word of three letters or more outside the
+    spans.  It reveals an entity if more than ``share`` of the documents with the term are about the entity, and
+    knowing the term makes the entity 2**``bits`` times likelier.  How likely the entity is with the term is estimated from whole documents:
+    copies of one text count once, and ``prior`` documents are added that hold the entity as often as any do, or
+    always if the entity spells the term, as an address may spell a name.
     """
-    spans = docs.where(F.size("found") > 0).select("doc_id", "text", F.explode("found").alias("s"))
-    around = F.concat_ws(" ", F.substring("text", F.greatest(F.col("s.start") - reach, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(reach))), F.substring("text", F.col("s.end") + 1, F.lit(reach)))
-    near = spans.select("doc_id", F.lower("s.value").alias("entity"), around.alias("around"))
-    near = write_and_reload(near, f"{run_folder(docs.sparkSession, 'pii')}/near")
-    terms = near.select("entity", "around", "doc_id", F.explode(F.array_distinct(F.split("around", WORD_BREAK))).alias("term")).where(F.length("term") >= 3)
-    pairs = terms.groupBy("term", "entity").agg(F.count_distinct(F.xxhash64("around")).alias("places"), F.count_distinct("doc_id").alias("both")).where(F.col("places") >= least)
-    pairs = write_and_reload(pairs, f"{run_folder(docs.sparkSession, 'pii')}/pairs")
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", WORD_BREAK))).alias("term"))
-    alone = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    about = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    total = docs.count()
-    given = F.col("both") / F.col("with_term")
-    told = pairs.join(alone, "term").join(about, "entity").where((given >= share) & (F.log2(given * total / F.col("with_entity")) >= bits)).select("term").distinct()
-    told = write_and_reload(told, f"{run_folder(docs.sparkSession, 'pii')}/told")
-    return words.join(told, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    root = run_folder(docs.sparkSession, "pii")
+    words = lambda text: F.filter(F.array_distinct(F.split(text, WORD_BREAK)), lambda w: F.length(w) >= 3)
+    rest = mask(F.col("text"), F.transform(F.col("found"), lambda s: s.withField("kind", F.lit("term"))))
+    about = docs.where(F.size("found") > 0).select(
+        F.xxhash64("text").alias("same"), F.array_distinct(F.transform("found", lambda s: F.lower(s["value"]))).alias("entities"), words(rest).alias("terms"))
+    about = write_and_reload(about, f"{root}/about")
+    every = docs.select("doc_id", F.explode(words("text")).alias("term"))
+    near = about.select("same", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("near"), (F.min("same") != F.max("same")).alias("again"))
+    alone = every.groupBy("term").agg(F.count("*").alias("with_term"))
+    # No entity is in more of a term's documents than all entities together, so other terms can't pass below.
+    able = near.join(alone, "term").where(F.col("near") / F.col("with_term") > share / (1 + prior - share * prior))
+    able = write_and_reload(able.select("term", "again", "with_term"), f"{root}/able")
+    spelled = F.contains(F.col("entity"), F.lit("@")) & F.contains(F.substring_index("entity", "@", 1), F.lower("term"))
+    pairs = about.select("same", "entities", F.explode("terms").alias("term")).join(able, "term").select("same", "term", "again", "with_term", F.explode("entities").alias("entity"))
+    pairs = pairs.where(F.col("again") | spelled).groupBy("term", "entity", "with_term", "same").agg(F.count("*").alias("n"))
+    pairs = pairs.groupBy("term", "entity", "with_term").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
+    shares = about.select(F.explode("entities").alias("entity")).groupBy("entity").agg((F.count("*") / docs.count()).alias("usual"))
+    added = F.when(spelled, 1.0).otherwise(F.col("usual"))
+    given = (F.col("texts") + prior * added) / (F.col("with_term") * F.col("texts") / F.col("both") + prior)
+    told = pairs.join(shares, "entity").where((given > share) & (F.log2(given / F.col("usual")) >= bits)).select("term").distinct()
+    told = write_and_reload(told, f"{root}/told")
+    return every.join(told, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -157,6 +157,20 @@ def test_personal_data(spark):
     assert all(v == "Zebulon" or k != "term" for spans, _ in got.values() for k, v in spans)
 
 
+def terms_of(spark, texts):
+    found = find_personal_data(documents(spark, texts)).select("doc_id", "spans").collect()
+    return {r.doc_id: {s.value for s in r.spans if s.kind == "term"} for r in found}
+
+
+def test_names_reveal_rare_addresses_from_afar(spark):
+    plain = [f"nothing to see here, number {i}" for i in range(2000)]
+    far = " nothing to see here" * 10
+    texts = [f"Quillon went home.{far} write to box7@mail.example.org", f"Home is where Quillon was.{far} see box7@mail.example.org", "nothing", "only Tavish here, at tavish@mail.example.org"]
+    texts += ["one copy of Umbriel and u7@mail.example.org"] * 4 + plain + ["went home is where was only write copy one and the"] * 9
+    got = terms_of(spark, texts)
+    assert got[0] == got[1] == {"Quillon"} and got[3] == {"Tavish"} and not any(got[i] for i in range(4, len(texts)))
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"en": ["th", "er", "ing", "ou", "wh"], "xx": ["zk", "ør", "ab", "uu", "ki"]}
