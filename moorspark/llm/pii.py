@@ -50,12 +50,12 @@ def find_identifiers(text: Column) -> Column:
     return F.concat(email, F.filter(_locate(text, IP, "ip"), small), F.filter(_locate(text, CARD, "card"), card), F.filter(_locate(text, PHONE, "phone"), phone))
 
 
-def revealing_terms(docs: DataFrame, share: float = 0.5, prior: float = 1.5, bits: float = 8.0) -> DataFrame:
+def revealing_terms(docs: DataFrame, share: float = 0.5, prior: float = 1.5) -> DataFrame:
     """``doc_id`` and ``terms``: words in a document that give away a protected entity.
 
     ``docs`` has ``doc_id``, ``text`` and ``found`` spans.  A term is a word of three letters or more outside the
-    spans.  It reveals an entity if more than ``share`` of the documents with the term are about the entity, and
-    knowing the term makes the entity 2**``bits`` times likelier.  How likely the entity is with the term is estimated from whole documents:
+    spans.  It reveals an entity if knowing it closes more than ``share`` of the gap between the entity's share of
+    all documents and certainty.  How likely the entity is with the term is estimated from whole documents:
     copies of one text count once, and ``prior`` documents are added that hold the entity as often as any do, or
     always if the entity spells the term, as an address may spell a name.
     """
@@ -78,7 +78,7 @@ def revealing_terms(docs: DataFrame, share: float = 0.5, prior: float = 1.5, bit
     shares = about.select(F.explode("entities").alias("entity")).groupBy("entity").agg((F.count("*") / docs.count()).alias("usual"))
     added = F.when(spelled, 1.0).otherwise(F.col("usual"))
     given = (F.col("texts") + prior * added) / (F.col("with_term") * F.col("texts") / F.col("both") + prior)
-    told = pairs.join(shares, "entity").where((given > share) & (F.log2(given / F.col("usual")) >= bits)).select("term").distinct()
+    told = pairs.join(shares, "entity").where(given > F.col("usual") + share * (1 - F.col("usual"))).select("term").distinct()
     told = write_and_reload(told, f"{root}/told")
     return every.join(told, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 

@@ -171,6 +171,16 @@ def test_names_reveal_rare_addresses_from_afar(spark):
     assert got[0] == got[1] == {"Quillon"} and got[3] == {"Tavish"} and not any(got[i] for i in range(4, len(texts)))
 
 
+def test_names_reveal_frequent_addresses_in_small_and_large_tables(spark):
+    """A made-up address in a third of the rows, always with one name."""
+    texts = [f"number {i} write to Quillon under box7@mail.example.org" if i % 3 == 0 else f"number {i} write to nobody under water" for i in range(30)]
+    for many in (1, 20):
+        got = terms_of(spark, texts * many)
+        assert got[0] == {"Quillon"} and not got[1]
+    more = terms_of(spark, texts + [f"number {i} write to nobody under water" for i in range(2000)])
+    assert more[0] == {"Quillon"}
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"en": ["th", "er", "ing", "ou", "wh"], "xx": ["zk", "ør", "ab", "uu", "ki"]}
