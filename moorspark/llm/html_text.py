@@ -31,6 +31,8 @@ BESIDE = re.compile(
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 MAIN = {"article", "main"}
+#: Words that being in one of these is worth to a block with text.
+MARKED = 20
 
 
 @dataclass
@@ -127,13 +129,11 @@ def best_run(scores: np.ndarray) -> tuple[int, int]:
 def main_text(page: str, weights: Weights) -> str:
     """Text of the best run of blocks, without what stands beside the article within it.
 
-    If the author marked an article, the run is looked for inside it, as blocks outside score as low as
-    the page has words.
+    A block that the author marked as part of the article counts as if it had ``MARKED`` more words, so short
+    lines of a marked article stay, and a long story elsewhere still wins over a marked teaser.
     """
     every = list(blocks(page))
-    marked = any(b.main and b.text and not b.beside for b in every)
-    words = sum(len(b.text.split()) for b in every) + sum(sum(b.tags.values()) for b in every) + 1
-    scores = np.array([(-words if marked and not b.main else 0 if b.beside else words if marked and b.text else weights.score(b)) for b in every], float)
+    scores = np.array([0 if b.beside else weights.score(b) + (MARKED * weights.word if b.main and b.text else 0) for b in every], float)
     start, end = best_run(scores)
     return "\n".join(b.text for b in every[start:end] if b.text and not b.beside)
 

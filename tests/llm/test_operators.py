@@ -244,6 +244,17 @@ def test_page_texts(spark):
     assert got == {0: "", 1: "", 2: want, 3: want, 4: "plain text only", 5: "never closed bold", 6: ""}
 
 
+def test_story_outside_a_marked_teaser(spark):
+    """Made-up pages: most mark their story, one marks only a teaser beside it."""
+    line = "Some words of a long story that goes on and on until it ends after all."
+    story, menu = f"<p>{line}</p>" * 12, "<nav><ul><li><a href='/'>Home</a></li></ul></nav>"
+    pages = [f"<body>{menu}<article>{story}</article><footer>End</footer></body>"] * 20
+    pages.append(f"<body>{menu}<div>{story}</div><ul><li><a href='/'>More</a></li><li><a href='/'>News</a></li></ul><article><p>Read this too</p></article></body>")
+    df = spark.createDataFrame([(i, "u", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(df).collect()}
+    assert got[0] == "\n".join([line] * 12) and got[20].startswith(got[0])
+
+
 def test_best_run_is_the_largest_sum():
     rng = np.random.default_rng(8)
     for _ in range(200):
