@@ -144,7 +144,8 @@ def _search(shared, size: int, radius: int, least: float):
     return work
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[int | None, str]]]:
+def item_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[int | None, str]]]:
+    """Ids and texts of all items with a text, in lists of about ``limit`` characters."""
     block, size = [], 0
     for row in benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         block.append(tuple(row))
@@ -170,5 +171,5 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, l
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     send = docs.sparkSession.sparkContext.broadcast
-    found = [docs.mapInArrow(_search(send(items), size, radius, least), _PAIR) for items in _blocks(benchmark, block)]
+    found = [docs.mapInArrow(_search(send(items), size, radius, least), _PAIR) for items in item_blocks(benchmark, block)]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], _PAIR)

@@ -9,9 +9,11 @@ from moorspark.llm.decontamination import find_benchmark_items
 from moorspark.llm.html_text import extract_main_text
 from moorspark.llm.language_id import identify_languages, learn_languages
 from moorspark.llm.packing import pack_documents
+from moorspark.llm.phrases import find_phrases
 from moorspark.llm.pii import find_personal_data
 from moorspark.llm.quality_classifier import learn_quality, score_quality
 from moorspark.llm.quality_rules import apply_rules
+from moorspark.llm.search import build_index, search
 from moorspark.llm.simhash_dedup import group_near_copies
 from moorspark.llm.suffix_dedup import remove_earlier_strings
 from moorspark.llm.window_dedup import remove_repeated_passages
@@ -95,3 +97,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold an item of the benchmark, and which."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of each language."""
+    return find_phrases(_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
