@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorspark.session import run_folder, write_and_reload
 
 
+def join_sets(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Labels (each a member of its set) after joining the sets of i and j."""
+    while True:
+        a, b = label[i], label[j]
+        if (a == b).all():
+            return label
+        up = np.arange(len(label))
+        np.minimum.at(up, np.maximum(a, b), np.minimum(a, b))
+        while (up != up[up]).any():
+            up = up[up]
+        label = up[label]
+
+
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """Link every node's neighbours to its least neighbour: the larger ones, or the others and itself.
 

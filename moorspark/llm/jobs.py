@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moorspark.llm.decontamination import find_benchmark_items
 from moorspark.llm.html_text import extract_main_text
 from moorspark.llm.language_id import identify_languages, learn_languages
+from moorspark.llm.minhash_dedup import group_similar_texts
 from moorspark.llm.packing import pack_documents
 from moorspark.llm.phrases import find_phrases
 from moorspark.llm.pii import find_personal_data
@@ -107,3 +108,8 @@ def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return search(build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that have four fifths of their word pairs in common."""
+    return group_similar_texts(_table(spark, folder, "documents"))

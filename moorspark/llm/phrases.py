@@ -174,7 +174,9 @@ def find_phrases(docs: DataFrame, least: int = 30, best: int = 2000, at_hand: in
     spelled = own.select("words", F.posexplode("words").alias("at", "word")).join(words.select("word", "lang", "text"), "word")
     spelled = spelled.groupBy("words").agg(F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "text"))).alias("texts"))
     spelled = spelled.select("words", "lang", F.array_join(F.col("texts.text"), " ").alias("phrase"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.join(spelled, "words").select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # Parts of a language are ranked first, so that the last sort sees no more than the best of each.
+    rank = lambda *by: F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    ranked = scored.join(spelled, "words").select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("words"), F.lit(64)).alias("part"))
+    ranked = ranked.withColumn("rank", rank("lang", "part")).where(F.col("rank") <= best).withColumn("rank", rank("lang")).where(F.col("rank") <= best)
     totals = every.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moorspark.llm.arrays import U64, slices
-from moorspark.llm.components import components
+from moorspark.llm.components import components, join_sets
 from moorspark.session import run_folder, write_and_reload
 
 #: Fingerprints with one key that are compared in one go; groups above it are dealt out in pairs of tiles.
@@ -84,19 +84,6 @@ def near(fps: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarray,
     return i[j < len(others)], j[j < len(others)]
 
 
-def _join(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Labels (each a member of its set) after joining the sets of i and j."""
-    while True:
-        a, b = label[i], label[j]
-        if (a == b).all():
-            return label
-        up = np.arange(len(label))
-        np.minimum.at(up, np.maximum(a, b), np.minimum(a, b))
-        while (up != up[up]).any():
-            up = up[up]
-        label = up[label]
-
-
 def _links(radius: int):
     """Links within each group of a key, no more than it has members."""
 
@@ -106,7 +93,7 @@ def _links(radius: int):
         step = max(1, (1 << 19) // (len(fps) // 64 + 1) // 8)
         for a in range(0, len(fps), step):
             i, j = near(fps[a:a + step], fps, radius)
-            label = _join(label, i + a, j)
+            label = join_sets(label, i + a, j)
         own = label != np.arange(len(fps))
         return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (fps[own], fps[label[own]])], ["a", "b"])
 
