@@ -178,11 +178,12 @@ def route_sequences(flat: DataFrame, groups: DataFrame) -> DataFrame:
 
     A file belongs to a sequence when its entry equals the sequence's entry;
     ``<seq>/X_data.txt`` becomes ``raw_<label>/<seq_id>_UsedForMerge/X_UsedForMerge_data.txt``.
+    Two logs of one stamp in an entry are one sequence, whose files are copied once.
     """
     files = earliest_copies(flat)
     seqs = groups.select(
         "project", first_part(F.col("rel_path")).alias("entry"), "seq_id", "config_label"
-    )
+    ).distinct()
     joined = files.join(seqs, ["project", "entry"])
     rest = F.when(F.col("rel_path").contains("/"), F.expr("substring(rel_path, length(entry) + 2)")).otherwise(
         F.col("rel_path")
