@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moorspark.operators import configs, ingest, metadata, migrate, resample, sketches, vignettes
 from moorspark.operators import quarantine
-from moorspark.plans import batch_run, resample_job
+from moorspark.plans import batch_run, resample_job, update
 from moorspark.plans.views import Views
 from moorspark.session import run_folder
 from moorspark.sources import images, logs
@@ -228,6 +228,11 @@ def resample_projects(spark: SparkSession, folder: str) -> DataFrame:
     return resample_job.run_resample(views, run_folder(spark, "resample"))
 
 
+def update_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-sample all earlier downloads, then bring the output up to date with each project's newest one."""
+    return update.resample_then_update(_views(spark, folder), run_folder(spark, "update_samples"))
+
+
 def mooring_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, migration, re-sampling and metadata for all projects; one summary row per project."""
     views = _views(spark, folder)

@@ -25,6 +25,8 @@ from moorspark.sources.logs import header_values
 SAMPLE_KEY = ["project", "config_label", "sample"]
 # Folder below the output root that holds the written files; tables and reports sit beside it.
 FILES = "files"
+# What a run placed and copied, with its sources; a later update compares its own plan with these.
+PLACEMENTS, ROUTES = "tables/placements", "tables/routes"
 RESULT_COLUMNS = ["project", "config_label", "sample", "bucket_start", "n_frames", "n_sequences", "n_images"]
 
 
@@ -151,9 +153,8 @@ def placement_bytes(views: Views, placements: DataFrame) -> DataFrame:
     return loose.select(*cols).unionByName(packed.select(*cols))
 
 
-def sequence_copies(views: Views) -> DataFrame:
-    """Routed copies of grouped sequences' files, with their bytes."""
-    routes = ingest.route_sequences(views.flat, views.groups)
+def sequence_copies(views: Views, routes: DataFrame) -> DataFrame:
+    """Routed copies of grouped sequences' files (``target`` and source), with their bytes."""
     logs = views.t.log_files.select(
         "project", "download", "day", "rel_path", F.lit("log").alias("kind"), F.col("content").cast("binary").alias("data")
     )
@@ -165,7 +166,7 @@ def sequence_copies(views: Views) -> DataFrame:
     return with_bytes.select("project", F.col("target").alias("path"), "data", "length")
 
 
-def _in_project(df: DataFrame) -> DataFrame:
+def in_project(df: DataFrame) -> DataFrame:
     return df.withColumn("path", F.concat(F.col("project"), F.lit("/"), F.col("path")))
 
 
@@ -192,7 +193,7 @@ def place_images(views: Views, out_root: str) -> DataFrame:
     last = matches.groupBy(*SAMPLE_KEY, "target").agg(F.max("rel_path").alias("rel_path"))
     placed = write_and_reload(image_placements(views, last), f"{out_root}/tables/placements")
     written = write_and_reload(
-        write_blob_files(_in_project(placement_bytes(views, placed)), f"{out_root}/{FILES}"), f"{out_root}/reports/written_images"
+        write_blob_files(in_project(placement_bytes(views, placed)), f"{out_root}/{FILES}"), f"{out_root}/reports/written_images"
     )
     views.bad_archives.write.mode("overwrite").parquet(f"{out_root}/reports/bad_archives")
     file = F.concat(F.col("project"), F.lit("/"), placed["path"])
@@ -211,12 +212,12 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
     files already present with their planned size are kept and only incomplete samples are written
     again; the set of incomplete samples is fixed once, before anything is written.
     """
-    spark = views.t.log_files.sparkSession
     if persist:
         views = views.persisted(f"{out_root}/tables")
-    lines = _in_project(write_samples_lines(views))
-    placements = _in_project(image_placements(views, views.matches_by_second))
-    copies = _in_project(sequence_copies(views))
+    lines = in_project(write_samples_lines(views))
+    placements = write_and_reload(in_project(image_placements(views, views.matches_by_second)), f"{out_root}/{PLACEMENTS}")
+    routes = write_and_reload(ingest.route_sequences(views.flat, views.groups), f"{out_root}/{ROUTES}")
+    copies = in_project(sequence_copies(views, routes))
 
     planned_logs = lines.groupBy("project", *SAMPLE_KEY[1:], "path").agg(
         F.sum(F.octet_length("line") + 1).alias("length")
@@ -224,8 +225,8 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
     planned = planned_logs.unionByName(placements.select("project", *SAMPLE_KEY[1:], "path", "length"))
     files_root = f"{out_root}/{FILES}"
     if resume:
-        routed = ingest.route_sequences(views.flat, views.groups).select("project", F.col("target").alias("path"))
-        paths = planned.select("path").unionByName(_in_project(routed).select("path"))
+        routed = routes.select("project", F.col("target").alias("path"))
+        paths = planned.select("path").unionByName(in_project(routed).select("path"))
         folders = paths.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder"))
         existing = write_and_reload(
             list_files(folders, files_root).withColumnRenamed("length", "_held"), f"{out_root}/tables/existing"
@@ -251,6 +252,11 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
     write_blob_files(placement_bytes(views, placements), files_root).write.mode("overwrite").parquet(
         f"{out_root}/reports/written_images"
     )
+    return write_reports(views, out_root)
+
+
+def write_reports(views: Views, out_root: str) -> DataFrame:
+    """Write the reports of a run below ``<out_root>/reports`` and return its samples."""
     reports = {
         "time_coverage": configs.time_coverage(views.sequences),
         "config_drift": configs.config_drift(views.kept, views.acq),
@@ -261,4 +267,4 @@ def run_resample(views: Views, out_root: str, resume: bool = False, persist: boo
         report.write.mode("overwrite").parquet(f"{out_root}/reports/{name}")
     results = sample_results(views)
     results.write.mode("overwrite").parquet(f"{out_root}/reports/samples")
-    return spark.read.parquet(f"{out_root}/reports/samples")
+    return results.sparkSession.read.parquet(f"{out_root}/reports/samples")
