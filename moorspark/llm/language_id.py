@@ -121,7 +121,7 @@ def learn_languages(docs: DataFrame, vocabulary: int = 200_000) -> LanguageModel
     """Learn from the texts of all rows with a ``lang``.
 
     The model has every word and letter sequence of these texts, in a table of the shared folder.
-    ``vocabulary`` is how many words are kept at hand besides; results don't depend on it.  Rows without text
+    ``vocabulary`` is how many words are kept at hand at most; results don't depend on it.  Rows without text
     or ``lang`` teach nothing.
     """
     rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
@@ -135,31 +135,47 @@ def learn_languages(docs: DataFrame, vocabulary: int = 200_000) -> LanguageModel
     total = F.create_map(*[x for r in totals for x in (F.lit(r["size"]), F.array(*[F.lit(n + 0.1 * r["keys"] + 1) for n in r["n"]]))])
     logs = F.zip_with("n", total[F.col("size")], lambda n, of: F.log((n + 0.1) / of))
     table = counts.select("size", "key", logs.alias("logs"))
-    often = F.aggregate("n", F.lit(0.0), lambda a, b: a + b)
-    top = counts.where("size = 0").orderBy(often.desc(), "key").limit(vocabulary).select("key", logs.alias("logs")).toArrow().combine_chunks()
+    # A word's level grows with the logarithm of its count.  The lowest level is chosen that keeps the words at hand few enough.
+    level = F.floor(4 * F.log2(F.aggregate("n", F.lit(0.0), lambda a, b: a + b))).cast("int")
+    many, least = 0, 1 << 30
+    for row in sorted(counts.where("size = 0").groupBy(level.alias("level")).count().collect(), reverse=True):
+        many += row["count"]
+        if many > vocabulary:
+            break
+        least = row["level"]
+    top = counts.where("size = 0").where(level >= least).select("key", logs.alias("logs")).toArrow().combine_chunks()
     key = top.column("key").to_numpy().view(U64)
     order = np.argsort(key)
     values = pa.concat_arrays([c.flatten() for c in top.column("logs").chunks]).to_numpy() if len(key) else np.zeros(0)
     return LanguageModel(langs, table, key[order], values.reshape(len(key), len(langs))[order])
 
 
-def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All letter sequences of words."""
-    for batch in slices(batches, 1 << 18):
-        words = _words(batch.column("text").to_pylist())
-        for size in range(1, LONGEST + 1):
+def _letters(size: int):
+    """All sequences of ``size`` letters in words."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 18):
+            words = _words(batch.column("text").to_pylist())
             grams, word = _grams(words, np.arange(len(words.hashes)), size)
-            yield pa.RecordBatch.from_arrays([pa.array(words.hashes[word].view(np.int64)), pa.array(np.full(len(word), size, np.int32)), pa.array(grams.view(np.int64))], ["word", "size", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(words.hashes[word].view(np.int64)), pa.array(grams.view(np.int64))], ["word", "key"])
+
+    return work
 
 
-def _look_up(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """``key`` and ``logs`` of words (``key`` and ``text``): their own, or the mean of their longest known letter sequences."""
-    known = model.table.where("size = 0").select("key", "logs")
-    new = words.join(known, "key", "left_anti").select("text").mapInArrow(_letters, "word long, size int, key long")
+def _look_up(words: DataFrame, model: LanguageModel, root: str) -> DataFrame:
+    """``key`` and ``logs`` of words (``key`` and ``text``): their own, or the mean of their longest known letter sequences.
+
+    Shorter sequences are looked up only for words of which no longer one is known.
+    """
+    known = words.join(model.table.where("size = 0").select("key", "logs"), "key", "left")
+    known = write_and_reload(known, f"{root}/words")
+    found, left = known.where("logs IS NOT NULL").select("key", "logs"), known.where("logs IS NULL").select("key", "text")
     mean = F.array(*[F.avg(F.col("logs")[i]) for i in range(len(model.langs))])
-    spelled = new.join(model.table.where("size > 0"), ["size", "key"]).groupBy("word", "size").agg(mean.alias("logs"))
-    spelled = spelled.groupBy(F.col("word").alias("key")).agg(F.max_by("logs", "size").alias("logs"))
-    return words.join(known, "key").select("key", "logs").unionByName(spelled)
+    for size in range(LONGEST, 0, -1):
+        spelled = left.select("text").mapInArrow(_letters(size), "word long, key long").join(model.table.where(F.col("size") == size).select("key", "logs"), "key")
+        spelled = write_and_reload(spelled.groupBy(F.col("word").alias("key")).agg(mean.alias("logs")), f"{root}/letters{size}")
+        found, left = found.unionByName(spelled), left.join(spelled.select("key"), "key", "left_anti")
+    return found
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -174,7 +190,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(find)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the words at hand, and the other words of each text."""
+        """Sums over the words at hand, and the other words of each text.
+
+        The letters of another word go with the first text of the first batch that holds it in this task.
+        """
+        sent = np.zeros(0, U64)
         for batch in slices(batches):
             words = _words(batch.column("text").fill_null("").to_pylist())
             at, known = shared.value.find(words.hashes)
@@ -182,18 +202,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             sums = np.stack([np.bincount(words.row[here], shared.value.logs[at[words.word[here]], i], rows) for i in range(len(langs))], 1)
             pairs, n = np.unique(words.row[~here] * len(words.hashes) + words.word[~here], return_counts=True)
             row, word = np.divmod(pairs, max(len(words.hashes), 1))
-            other, nth = np.unique(word, return_inverse=True)
-            texts = pa.array([words.flat[words.first[w]:words.end[w]].tobytes().decode("utf-32-le") for w in other], pa.string())
-            rest = pa.StructArray.from_arrays([pa.array(words.hashes[word].view(np.int64)), texts.take(pa.array(nth)), pa.array(n.astype(np.int64))], ["key", "text", "n"])
+            other = np.unique(word)
+            new = other[~np.isin(words.hashes[other], sent)]
+            sent = np.append(sent, words.hashes[new])
+            letters = pa.array([words.flat[words.first[w]:words.end[w]].tobytes().decode("utf-32-le") for w in new], pa.string())
+            rest = pa.StructArray.from_arrays([pa.array(words.hashes[word].view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
+            spelled = pa.StructArray.from_arrays([pa.array(words.hashes[new].view(np.int64)), letters], ["key", "text"])
+            listed = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.bincount(words.row, minlength=rows) > 0),
-                pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * len(langs)), pa.array(sums.ravel())),
-                pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)), rest)], ["doc_id", "some", "sums", "rest"])
+                batch.column("doc_id"), pa.array(np.bincount(words.row, minlength=rows) > 0), listed(np.arange(rows + 1) * len(langs), pa.array(sums.ravel().astype(float))),
+                listed(np.searchsorted(row, np.arange(rows + 1)), rest), listed(np.minimum(np.arange(rows + 1), 1) * len(new), spelled)], ["doc_id", "some", "sums", "rest", "words"])
 
-    texts = docs.mapInArrow(work, "doc_id long, some boolean, sums array<double>, rest array<struct<key: long, text: string, n: long>>")
-    texts = write_and_reload(texts.withColumn("row", F.monotonically_increasing_id()), f"{run_folder(docs.sparkSession, 'languages')}/texts")
+    root = run_folder(docs.sparkSession, "languages")
+    texts = docs.mapInArrow(work, "doc_id long, some boolean, sums array<double>, rest array<struct<key: long, n: int>>, words array<struct<key: long, text: string>>")
+    texts = write_and_reload(texts.withColumn("row", F.monotonically_increasing_id()), f"{root}/texts")
+    scores = _look_up(texts.select(F.explode("words").alias("w")).select("w.*").distinct(), model, root)
     rest = texts.select("row", F.explode("rest").alias("w")).select("row", "w.*")
-    scores = _look_up(rest.groupBy("key").agg(F.min("text").alias("text")), model)
     more = rest.join(scores, "key").groupBy("row").agg(F.array(*[F.sum(F.col("n") * F.col("logs")[i]) for i in range(len(langs))]).alias("more"))
     total = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda a, b: a + b))
     found = texts.select("row", "doc_id", "some", "sums").join(more, "row", "left").select("doc_id", "some", total.alias("total")).withColumn("best", F.array_max("total"))
