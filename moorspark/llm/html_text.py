@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+#: A tag without its ``>`` ends before the next tag, so every ``<`` is looked at once.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\"<>]++)*+)>?", re.S)
 #: Elements whose content is not text to read.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "math", "iframe", "object", "noframes", "xmp"}
 #: Elements that are never part of an article's text.
@@ -24,10 +26,14 @@ BLOCKS = {
     "td", "tfoot", "th", "thead", "tr", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in class, id and role values that mark what stands beside an article.
+#: Words in class, id and role values that mark what stands beside an article, alone or joined to others by a dash.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|"
     r"replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Those of them that never hold the article, however much text they have.
+NEVER = re.compile(r"comment|cookie|disqus|newsletter|related|replies|respond|subscribe", re.I)
+#: Names that tell what a layout has, and names of an article's own head.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:(?:has|with|no|without|hide|show)[_-]\S*|(?:article|entry|post|story|content)[_-](?:\S*[_-])?header)(?=\s|$)", re.I)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 MAIN = {"article", "main"}
@@ -37,25 +43,38 @@ MARKED = 20
 
 @dataclass
 class Block:
-    """A stretch of text between block tags: what kind of tags came before it, and where it stands."""
+    """A stretch of text between block tags: what kind of tags came before it, and where it stands.
+
+    ``within`` numbers the innermost element around it whose name marks it as standing beside the article; 0 is none.
+    """
 
     text: str
     tags: Counter = field(default_factory=Counter)
     linked: int = 0
     beside: bool = False
     main: bool = False
+    words: int = 0
+    within: int = 0
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """All blocks of a page in order, with white space made single and character references decoded."""
-    open_tags: list[tuple[str, bool]] = []
-    depth, at, pieces, tags, linked = Counter(), 0, [], Counter(), 0
-
-    def text_of() -> str:
-        return " ".join(html.unescape("".join(pieces)).split())
+def _parsed(page: str, named: list[int]) -> Iterator[Block]:
+    """All blocks of a page in order; ``named`` receives the parent of each element that is marked by its name."""
+    open_tags: list[tuple[str, int]] = []
+    depth, at, pieces, tags, linked, within = Counter(), 0, [], Counter(), 0, 0
 
     def block() -> Block:
-        return Block(text_of(), tags, linked, depth["beside"] > 0, depth["article"] + depth["main"] > 0)
+        text = " ".join(html.unescape("".join(pieces)).split())
+        return Block(text, tags, linked, depth["beside"] > 0, depth["article"] + depth["main"] > 0, len(text.split()), within)
+
+    def close() -> str:
+        nonlocal within
+        name, mark = open_tags.pop()
+        depth[name] -= 1
+        if mark < 0:
+            depth["beside"] -= 1
+        elif mark:
+            within = named[mark]
+        return name
 
     while at < len(page):
         tag = TOKEN.search(page, at)
@@ -75,31 +94,53 @@ def blocks(page: str) -> Iterator[Block]:
             pieces.append(" ")
         tags[("/" if tag[1] else "") + name] += 1
         if tag[1]:
-            if depth[name]:
-                while open_tags:
-                    last, was = open_tags.pop()
-                    depth[last] -= 1
-                    depth["beside"] -= was
-                    if last == name:
-                        break
+            while depth[name] and close() != name:
+                pass
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(page, at)
             at = end.start() if end else len(page)
-            open_tags.append((name, False))
+            open_tags.append((name, 0))
             depth[name] += 1
         elif name not in VOID:
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3]))
-            was = name in ASIDE and not (name == "header" and depth["article"]) or name not in MAIN | {"body", "html"} and bool(BESIDE.search(names) or HIDDEN.search(tag[3]))
+            mark, names = 0, LAYOUT.sub("", " ".join(a or b or c for a, b, c in NAMES.findall(tag[3])))
+            if name in ASIDE and not (name == "header" and depth["article"]) or name not in MAIN | {"body", "html"} and HIDDEN.search(tag[3]):
+                mark = -1
+            elif name not in MAIN | {"body", "html"} and BESIDE.search(names):
+                mark = -1 if NEVER.search(names) else len(named)
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_tags and open_tags[-1][0] == name:
-                last, before = open_tags.pop()
-                depth[last] -= 1
-                depth["beside"] -= before
-            open_tags.append((name, was))
+                close()
+            open_tags.append((name, mark))
             depth[name] += 1
-            depth["beside"] += was
+            if mark < 0:
+                depth["beside"] += 1
+            elif mark:
+                named.append(within)
+                within = mark
     yield block()
 
 
+def blocks(page: str) -> list[Block]:
+    """All blocks of a page in order, with white space made single and character references decoded.
+
+    An element that stands beside the article by its name alone, yet holds more than half of the page's running
+    words, is taken as part of the layout.
+    """
+    named = [0]
+    found = list(_parsed(page, named))
+    words = [0] * len(named)
+    for b in found:
+        words[b.within] += b.words - b.linked if not b.beside else 0
+    total = sum(words)
+    for i in range(len(named) - 1, 0, -1):
+        words[named[i]] += words[i]
+    beside = [False] * len(named)
+    for i in range(1, len(named)):
+        beside[i] = beside[named[i]] or 2 * words[i] <= total
+    for b in found:
+        b.beside = b.beside or beside[b.within]
+    return found
+
+
 @dataclass
 class Weights:
     """Score of a word in running text, of a word in a link, and of each tag."""
@@ -110,8 +151,7 @@ class Weights:
     other: float = -1.0
 
     def score(self, block: Block) -> float:
-        words = len(block.text.split())
-        return self.word * (words - block.linked) + self.link * block.linked + sum(n * self.tags.get(t, self.other) for t, n in block.tags.items())
+        return self.word * (block.words - block.linked) + self.link * block.linked + sum(n * self.tags.get(t, self.other) for t, n in block.tags.items())
 
 
 def best_run(scores: np.ndarray) -> tuple[int, int]:
@@ -132,7 +172,7 @@ def main_text(page: str, weights: Weights) -> str:
     A block that the author marked as part of the article counts as if it had ``MARKED`` more words, so short
     lines of a marked article stay, and a long story elsewhere still wins over a marked teaser.
     """
-    every = list(blocks(page))
+    every = blocks(page)
     scores = np.array([0 if b.beside else weights.score(b) + (MARKED * weights.word if b.main and b.text else 0) for b in every], float)
     start, end = best_run(scores)
     return "\n".join(b.text for b in every[start:end] if b.text and not b.beside)
@@ -145,11 +185,11 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.column("html"):
             for b in blocks(page.as_py()):
                 inside = b.main and not b.beside
-                total["word", inside] += len(b.text.split()) - b.linked
+                total["word", inside] += b.words - b.linked
                 total["link", inside] += b.linked
                 for tag, n in b.tags.items():
                     total["<" + tag, inside] += n
-    rows = [(k[:40], inside, n) for (k, inside), n in total.items()]
+    rows = [(k, inside, n) for (k, inside), n in total.items()]
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["token", "inside", "n"])
 
@@ -158,14 +198,14 @@ def learn_weights(pages: DataFrame, examples: int = 2000) -> Weights:
     """Weigh words and tags by how often they stand inside marked articles.
 
     Pages whose author marked the article (``<article>`` or ``<main>``) are the labelled ones; at most
-    ``examples`` are used, chosen by their hash.  Running words score above 0 and tags below, each by the log
+    ``examples`` or so are used, chosen by their hash, and all their tags get a weight.  Running words score above 0 and tags below, each by the log
     of its odds; without labelled pages the default weights hold.
     """
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select(F.col("html").cast("string").alias("html"), F.xxhash64("html").alias("key"))
     chosen = marked.where(F.pmod("key", F.lit(max(1, pages.count() // examples))) == 0).select("html")
     counts = chosen.mapInArrow(_tally, "token string, inside boolean, n long").groupBy("token").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("a"), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("b"))
-    odds = {r["token"]: float(np.log((r["a"] + 1) / (r["b"] + 1))) for r in counts.orderBy(F.desc(F.col("a") + F.col("b")), "token").limit(300).collect()}
+    odds = {r["token"]: float(np.log((r["a"] + 1) / (r["b"] + 1))) for r in counts.collect()}
     if not odds:
         return Weights()
     return Weights(max(odds.get("word", 1.0), 0.1), min(odds.get("link", -1.0), -0.1), {k[1:]: min(v, 0.0) - 0.1 for k, v in odds.items() if k[0] == "<"})

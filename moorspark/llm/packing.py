@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,19 +22,35 @@ from moorspark.session import run_folder, write_and_reload
 #: The vocabulary's split pattern and its end-of-text token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space so long that the split pattern runs out of stack on it.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+
+
+def token_ids(text: str, ranks: bytes) -> list[int]:
+    """Ids of a whole text.
+
+    A long run of white space is cut out and encoded as the single piece that the pattern makes of it: all of it at
+    the end of a text, and all but its last sign before a word.
+    """
+    encode, ids, at = _encoding(ranks).encode, [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encode(text[at:run.start()], allowed_special="all") + _encoding(ranks, r"[\s\S]+").encode(text[run.start():end])
+        at = end
+    return ids + encode(text[at:], allowed_special="all")
 
 
 def _pieces(ranks, length: int, digest: bool):
     """Cut each document into full sequences and one shorter rest, numbered by length within the task."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen, task = _encoding(ranks.value).encode, np.zeros(length + 1, np.int64), TaskContext.get().partitionId()
+        seen, task = np.zeros(length + 1, np.int64), TaskContext.get().partitionId()
         rows: list[tuple] = []
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -44,7 +61,7 @@ def _pieces(ranks, length: int, digest: bool):
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), 0], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", ranks.value), 0], "<u4")
                 for start in range(0, len(ids), length):
                     part = ids[start:start + length]
                     rows.append((doc, start, len(part), len(ids), int(seen[len(part)]), zlib.crc32(part.tobytes()) if digest else part.astype(np.int32)))

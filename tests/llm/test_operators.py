@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,9 +18,9 @@ from tokenizers import Tokenizer
 
 from moorspark.llm import jobs
 from moorspark.llm.decontamination import find_benchmark_items, within
-from moorspark.llm.html_text import best_run, extract_main_text
+from moorspark.llm.html_text import Weights, best_run, extract_main_text, learn_weights, main_text
 from moorspark.llm.language_id import identify_languages, learn_languages
-from moorspark.llm.packing import pack_documents, shortest_pack_first
+from moorspark.llm.packing import pack_documents, shortest_pack_first, token_ids
 from moorspark.llm.pii import find_personal_data, mask
 from moorspark.llm.quality_classifier import learn_quality, score_quality
 from moorspark.llm.quality_rules import apply_rules
@@ -111,6 +112,16 @@ def test_packing_round_trip(spark):
     assert max(filled.values()) <= 1024 and sorted(filled) == list(range(len(filled)))
 
 
+def test_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        ranks = file.read()
+    encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode
+    long = " \n" * 60_000
+    for text in (" " * 2_000_000, "\n" * 2_000_000, f"a {long}b", f"a{long}\u3000 b\x1c{long}", f"{long}<|endoftext|>{long}\t."):
+        assert token_ids(text, ranks) == encode(text, add_special_tokens=False).ids
+
+
 def test_patterns_use_every_length_once():
     rng = random.Random(2)
     lengths = Counter(rng.randrange(1, 100) for _ in range(5000))
@@ -255,6 +266,37 @@ def test_story_outside_a_marked_teaser(spark):
     assert got[0] == "\n".join([line] * 12) and got[20].startswith(got[0])
 
 
+def test_names_of_layouts_and_article_heads(spark):
+    """Made-up pages whose class names speak of a sidebar, or whose title stands in a header of its own."""
+    line = "Some words of a long story that goes on and on until it ends after all."
+    story, menu = f"<p>{line}</p>" * 12, "<nav><ul><li><a href='/'>Home</a></li></ul></nav>"
+    whole = "\n".join([line] * 12)
+    pages = [
+        f"<body>{menu}<div class='layout has-sidebar'><div>{story}</div><div class='sidebar'><p>Buy this now</p></div></div></body>",
+        f"<body>{menu}<div class='sidebar-right wide'><div>{story}</div><div id='sidebar'><p>Buy this now</p></div></div></body>",
+        f"<body>{menu}<article><header class='entry-header'><h1>A title</h1></header>{story}<div class='post-comments'><p>I said so</p></div></article></body>",
+        f"<body>{menu}<article>{story}<div class='comments'>{story * 3}</div></article></body>",
+    ]
+    df = spark.createDataFrame([(i, "u", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(df, Weights()).collect()}
+    assert got == {0: whole, 1: whole, 2: f"A title\n{whole}", 3: whole}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="<', "<!", "<!--", "<div class='comments'>", "</p>", "<p>x", "&amp", "<a href=x>"])
+def test_time_grows_with_the_page(part):
+    began = time.perf_counter()
+    main_text(part * 50_000, Weights())
+    assert time.perf_counter() - began < 20
+
+
+def test_rare_tags_get_a_weight(spark):
+    """One made-up tag with a long name, among more than 300 others."""
+    rare = "x-" + "very-" * 12 + "rare"
+    page = "<article>" + "".join(f"<t{i}>w w w" for i in range(400)) * 2 + f"</article><{rare}>no"
+    weights = learn_weights(spark.createDataFrame([(page,)], "html string"))
+    assert len(weights.tags) > 400 and weights.tags[rare] < weights.tags["t7"]
+
+
 def test_best_run_is_the_largest_sum():
     rng = np.random.default_rng(8)
     for _ in range(200):
