@@ -167,9 +167,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, l
     room for chance.
 
     The benchmark is the query set: it goes to the tasks in blocks of ``block`` characters, so its size has
-    no bound.  Items and documents under ``size`` words have no shingle and never match; null texts neither.
+    no bound.  An item of fewer than ``size`` words is searched as one shingle of its own length, so it matches
+    wherever exactly these words follow each other.  Null texts and items without words never match.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     send = docs.sparkSession.sparkContext.broadcast
-    found = [docs.mapInArrow(_search(send(items), size, radius, least), _PAIR) for items in item_blocks(benchmark, block)]
+    found = []
+    for items in item_blocks(benchmark, block):
+        words = [min(len(_words_of(text)), size) for _, text in items]
+        found += [docs.mapInArrow(_search(send([x for x, own in zip(items, words, strict=True) if own == n]), n, radius, least), _PAIR) for n in sorted(set(words) - {0})]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], _PAIR)
+
+
+def _words_of(text: str) -> np.ndarray:
+    data, starts = flat_text(pc.utf8_lower(pa.array([text], pa.string())))
+    return word_bounds(_PLAIN[data], starts)[0]

@@ -5,6 +5,8 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,26 +20,43 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD_BREAK = r"[^\p{L}\p{N}]+"
-_SPAN = "array<struct<kind: string, start: long, end: long, value: string>>"
+_SPAN = "array<struct<kind: string, start: long, end: long, value: string, byte: long>>"
+#: Items that are run through one by one; Spark copies what it has so far for each, so longer lists are cut into lots.
+_LOT = 256
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of all earlier values, for each value of a list of longs; 0 for the first."""
+    zero = F.lit(0).cast("long")
+    lots = lambda values: F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _LOT).cast("int")), lambda i: F.slice(values, i * _LOT + 1, _LOT))
+    running = lambda items, first: F.aggregate(items, F.array(first), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+    whole = lambda lots: F.arrays_zip(
+        lots.alias("lot"), running(F.transform(lots, lambda lot: F.aggregate(lot, zero, combine)), zero).alias("first"))
+    each = lambda x: F.when(x["lot"].isNull(), F.array().cast("array<bigint>")).otherwise(F.slice(running(x["lot"], x["first"]), F.lit(1), F.size(x["lot"])))
+    # A lambda over an array of one works its argument out once, however often it is used.
+    cut = F.transform(F.array(values), lots)
+    return F.flatten(F.flatten(F.transform(cut, lambda lots: F.transform(whole(lots), each))))
+
+
 def _locate(text: Column, pattern: str | Column, kind: str) -> Column:
-    """Matches of ``pattern`` as spans in code points: lengths of matches and of what lies between add up."""
+    """Matches of ``pattern`` as spans: lengths of matches and of what lies between add up, in code points and bytes."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
+    gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    sizes = lambda of: F.zip_with(gaps, values, lambda gap, value: (of(gap) + F.coalesce(of(value), F.lit(0))).cast("long"))
+    at, byte = (_before(sizes(of), lambda a, b: a + b) for of in (F.length, F.octet_length))
 
-    def add(done: Column, part: Column) -> Column:
-        first = done["at"] + F.length(part["gap"])
-        end = first + F.coalesce(F.length(part["value"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), first.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+    def span(part: Column) -> Column:
+        start = part["at"] + F.length(part["gap"])
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(part["value"])).alias("end"), part["value"].alias("value"),
+                        (part["byte"] + F.octet_length(part["gap"])).alias("byte"))
 
-    return F.when(F.rlike(text, pattern), F.aggregate(parts, start, add, lambda x: x["spans"])).otherwise(F.array().cast(_SPAN))
+    parts = F.arrays_zip(gaps.alias("gap"), values.alias("value"), at.alias("at"), byte.alias("byte"))
+    found = F.transform(F.filter(parts, lambda part: part["value"].isNotNull()), span).cast(_SPAN)
+    return F.when(F.rlike(text, pattern), found).otherwise(F.array().cast(_SPAN))
 
 
 def find_identifiers(text: Column) -> Column:
@@ -84,18 +103,18 @@ def revealing_terms(docs: DataFrame, share: float = 0.5, prior: float = 1.5) ->
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``spans`` (kind, start, end, value) of personal data in ``text``.
+    """``docs`` with ``spans`` (kind, start, end, value, byte) of personal data in ``text``.
 
-    Positions count code points, the end exclusive.  ``spans`` holds the identifiers by kind and place, and
+    Positions count code points, the end exclusive; ``byte`` is the first byte.  ``spans`` holds the identifiers by kind and place, and
     then, as kind ``term``, the words of :func:`revealing_terms`.  A null or empty text has none.  A column
     ``spans`` of ``docs`` is replaced.
     """
     found = docs.select("doc_id", "text").withColumn("found", find_identifiers(F.coalesce("text", F.lit(""))))
-    terms = revealing_terms(found).select(F.col("doc_id").alias("_of"), F.col("terms").alias("_terms"))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    more = F.when(F.col("_terms").isNull(), F.array().cast(_SPAN)).otherwise(_locate(F.col("text"), pattern, "term"))
-    joined = docs.drop("spans").join(terms, F.col("doc_id") == F.col("_of"), "left")
-    return joined.withColumn("spans", F.concat(find_identifiers(F.coalesce("text", F.lit(""))), more)).drop("_of", "_terms")
+    terms = revealing_terms(found)
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("t.terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    more = F.when(F.col("t.terms").isNull(), F.array().cast(_SPAN)).otherwise(_locate(F.col("d.text"), pattern, "term"))
+    joined = docs.drop("spans").alias("d").join(terms.alias("t"), F.col("d.doc_id") == F.col("t.doc_id"), "left")
+    return joined.select("d.*", F.concat(find_identifiers(F.coalesce("d.text", F.lit(""))), more).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:
@@ -103,14 +122,20 @@ def mask(text: Column, spans: Column) -> Column:
 
     Overlapping spans count as one, of the kind that begins first.
     """
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    end = lambda s: (s["byte"] + F.octet_length(s["value"])).alias("end")
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["byte"].alias("byte"), end(s), s["kind"].alias("kind"))))
+    parts = F.arrays_zip(ordered.alias("span"), _before(F.transform(ordered, lambda s: s["end"]), lambda a, b: F.greatest(a, b)).alias("done"))
+
+    def masked(data: Column) -> Column:
+        """Pieces are cut by bytes, which doesn't read the text before them."""
+        cut = lambda at, size: F.substring(data, (at + 1).cast("int"), size.cast("int")).cast("string")
+
+        def piece(part: Column) -> Column:
+            span, done = part["span"], part["done"]
+            label = F.when(span["kind"] == "term", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+            return F.when(span["byte"] < done, "").otherwise(F.concat(cut(done, span["byte"] - done), label))
 
-    def add(done: Column, s: Column) -> Column:
-        label = F.when(s["kind"] == "term", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        piece = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), label)
-        inside = s["start"] < done["at"]
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(inside, done["out"]).otherwise(piece).alias("out"))
+        last = F.array_max(F.transform(spans, end))
+        return F.concat(F.array_join(F.transform(parts, piece), ""), cut(last, F.octet_length(data) - last))
 
-    masked = F.aggregate(ordered, begin, add, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    return F.when(F.size(spans) > 0, F.transform(F.array(text.cast("binary")), masked)[0]).otherwise(text)

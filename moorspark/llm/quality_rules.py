@@ -5,13 +5,9 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moorspark.session import run_folder, write_and_reload
-
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: Up to so many different repeated windows are looked up one by one.
@@ -61,32 +57,33 @@ def base_rule() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def rules() -> dict[str, Column]:
-    """What a good document must not be, by name; each is true for a document to reject."""
+def rules() -> dict[str, tuple[Column, Column]]:
+    """What a good document must not be, by name: a test that is true for one to reject, and the characters it reads.
+
+    Tests of measures that are there already read one number or two; the others read the text.
+    """
     letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
     capitals = F.length(F.regexp_replace("text", r"\P{Lu}+", ""))
+    few, text = F.lit(2), F.length("text")
     return {
-        "odd word length": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words")),
-        "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
-        "repeated lines": 2 * F.col("n_dup_lines") > F.col("n_lines"),
-        "capitals": 2 * capitals > letters,
-        "few letters": 2 * letters < F.col("word_chars"),
+        "odd word length": ((F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words")), few),
+        "symbols": (10 * F.col("n_symbols") > F.col("n_words"), few),
+        "repeated lines": (2 * F.col("n_dup_lines") > F.col("n_lines"), few),
+        "capitals": (2 * capitals > letters, 2 * text),
+        "few letters": (2 * letters < F.col("word_chars"), text),
     }
 
 
-def cheapest_first(docs: DataFrame, checks: dict[str, Column], rows: int = 2000) -> list[str]:
-    """Names of the rules by number rejected per second, as measured on about ``rows`` documents.
+def cheapest_first(docs: DataFrame, checks: dict[str, tuple[Column, Column]], rows: int = 2000) -> list[str]:
+    """Names of the rules by documents rejected per character read, estimated on about ``rows`` documents.
 
-    Only the order depends on the sample, and so only the time that the cascade takes, not its verdicts.
+    The sample is chosen by the hash of the text and costs are counted, not timed, so one table always gives one order.
+    Rules that are worth the same keep theirs.
     """
-    sample = measure(docs.sample(min(1.0, rows / max(docs.count(), 1)), seed=5))
-    sample = write_and_reload(sample, f"{run_folder(docs.sparkSession, 'rules')}/sample")
-    worth = {}
-    sample.agg(F.count("text")).collect()
-    for name, check in checks.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(check)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - began)
+    share = max(1, docs.count() // rows)
+    sample = measure(docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0))
+    found = sample.agg(*[x for test, cost in checks.values() for x in (F.count_if(test), F.sum(cost))]).first()
+    worth = {name: found[2 * i] / max(found[2 * i + 1] or 0, 1) for i, name in enumerate(checks)}
     return sorted(checks, key=lambda name: -worth[name])
 
 
@@ -101,6 +98,6 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     order = cheapest_first(docs, checks)
     verdict = F.when(base_rule(), "base")
     for name in order:
-        verdict = verdict.when(checks[name], name)
+        verdict = verdict.when(checks[name][0], name)
     judged = measure(docs).withColumns({"base_failed": base_rule(), "rejected_by": verdict})
     return judged.withColumn("kept", F.col("rejected_by").isNull()).drop("text")

@@ -1,4 +1,4 @@
-"""Remove byte strings that an earlier document already holds, by distributed prefix doubling."""
+"""Remove byte strings that an earlier document already holds, found as repeated runs of windows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Remove passages that occur more than once, by Rabin-Karp hashes of word windows."""
+"""Remove passages that occur more than once, found as repeated runs of word windows."""
 
 from __future__ import annotations
 

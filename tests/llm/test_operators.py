@@ -23,7 +23,7 @@ from moorspark.llm.language_id import identify_languages, learn_languages
 from moorspark.llm.packing import pack_documents, shortest_pack_first, token_ids
 from moorspark.llm.pii import find_personal_data, mask
 from moorspark.llm.quality_classifier import learn_quality, score_quality
-from moorspark.llm.quality_rules import apply_rules
+from moorspark.llm.quality_rules import apply_rules, cheapest_first, rules
 from moorspark.llm.simhash_dedup import group_near_copies, near, near_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +149,13 @@ def test_rules_measure_like_brute_force(spark):
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (r.kept and r.base_failed)
 
 
+def test_rules_have_one_order(spark):
+    texts = [invented(random.Random(i), 80) + " |" * (i % 40) for i in range(300)] + ["SHOUTED words " * 30 + str(i) for i in range(50)]
+    docs = documents(spark, texts)
+    orders = [cheapest_first(docs.repartition(n), rules(), 100) for n in (1, 3, 7)]
+    assert orders[0] == orders[1] == orders[2] and orders[0][0] == "symbols"
+
+
 def test_personal_data(spark):
     texts = [
         None, "", "write to a.b@mail.example.com, or c@d", "\U0001f600 at 10.0.0.255 not 10.0.0.256", "card 4111 1111 1111 1111 and 4111 1111 1111 1112",
@@ -228,14 +235,14 @@ def test_rare_words_of_a_small_language_count(spark):
 def test_benchmark_items(spark):
     rng = random.Random(7)
     fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
-    items = [fresh(40), fresh(25), fresh(4), None, ""]
+    items = [fresh(40), fresh(25), fresh(4), None, "", "Zebra!"]
     changed = items[0].split()
     changed[1] = "other"
-    texts = [None, "", fresh(80), f"{fresh(30)} {items[0]} {fresh(9)}", items[1].upper() + "!", f"{fresh(5)}\n{' '.join(changed)}.", f"{fresh(9)} {items[2]}", " ".join(items[0].split()[:20])]
+    texts = [None, "", fresh(80), f"{fresh(30)} {items[0]} {fresh(9)}", items[1].upper() + "!", f"{fresh(5)}\n{' '.join(changed)}.", f"{fresh(9)} {items[2]}", " ".join(items[0].split()[:20]), " ".join(items[2].split()[:3]), "a zebra"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     for block in (8 << 20, 1):  # all items at once, or one at a time
         got = find_benchmark_items(documents(spark, texts), benchmark, block=block).collect()
-        assert {(r.doc_id, r.item_id) for r in got} == {(3, 0), (4, 1), (5, 0)}
+        assert {(r.doc_id, r.item_id) for r in got} == {(3, 0), (4, 1), (5, 0), (6, 2), (9, 5)}
         assert {(r.first_word, r.end_word) for r in got if r.doc_id == 3} == {(30, 70)}
     assert not find_benchmark_items(documents(spark, texts), benchmark.where("false")).count()
 
