@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moorspark.operators import configs, ingest, metadata, migrate, resample, sketches, vignettes
-from moorspark.operators import quarantine
+from moorspark.operators import particles, quarantine
 from moorspark.plans import batch_run, resample_job, update
 from moorspark.plans.views import Views
 from moorspark.session import run_folder
@@ -261,6 +261,12 @@ def sample_image_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return resample_job.sample_image_bytes(_views(spark, folder))
 
 
+def particle_size_spectra(spark: SparkSession, folder: str) -> DataFrame:
+    """Particle concentration by size class for each sample."""
+    views = _views(spark, folder)
+    return particles.size_spectra(views.sample_frames, views.calibration)
+
+
 # Reports
 def sequence_durations(spark: SparkSession, folder: str) -> DataFrame:
     """First and last frame time, frame count and duration per log."""
