@@ -312,7 +312,7 @@ def test_best_run_is_the_largest_sum():
         assert scores[a:b].sum() == max(0, *(scores[i:j].sum() for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)))
 
 
-@pytest.mark.parametrize("job", [jobs.near_copies, jobs.pack_sequences, jobs.language_id, jobs.quality_scores, jobs.rule_verdicts, jobs.personal_data, jobs.suffix_dedup, jobs.passage_dedup])
+@pytest.mark.parametrize("job", [jobs.near_copies, jobs.pack_sequences, jobs.language_id, jobs.quality_scores, jobs.rule_verdicts, jobs.personal_data, jobs.suffix_dedup, jobs.passage_dedup, jobs.similar_texts])
 def test_jobs_on_odd_and_empty_tables(spark, odd, tmp_path, job):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     assert job(spark, odd).select("doc_id").distinct().count() == docs.count()
