@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorspark.llm.arrays import U64, flat_text, slices, span_hashes, word_bounds, word_hashes
-from moorspark.session import run_folder, write_and_reload
+from moorspark.session import run_folder
 
 #: Bytes of text for each row that a pack sends.  With packs of sqrt(this * corpus) bytes, the number of rows
 #: grows with the corpus, not with its square, and a pack of a corpus of 100 TB has about 300 MB.
@@ -41,7 +41,7 @@ def _shares(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Stretches of an array, each up to one of ``ends``, as binary values."""
-    offsets = (np.concatenate([[0], ends]) * data.itemsize).astype(np.int32)
+    offsets = (np.concatenate([[0], ends]) * (data.nbytes // max(len(data), 1))).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
@@ -51,20 +51,41 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([np.zeros(0, dtype), *parts]), np.cumsum([len(x) for x in parts], dtype=np.int64)
 
 
+def _gaps(hashes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    """Rising hashes as gaps, counted from zero in each row: six low bytes and two high ones, which are mostly zero.
+
+    Shuffled data compresses only where bytes repeat, as the high ones do when they stand together.
+    """
+    gaps = np.diff(hashes, prepend=U64(0))
+    begins = np.concatenate([[0], ends])[:-1]
+    gaps[begins] = hashes[begins]
+    cells = gaps.view(np.uint8).reshape(-1, 8)
+    return [_binary(cells[:, :6], ends), _binary(cells[:, 6:], ends)]
+
+
+def _from_gaps(low: pa.ChunkedArray, high: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all rows, and where each row ends."""
+    data, ends = _joined(low, np.uint8)
+    cells = np.concatenate([data.reshape(-1, 6), _joined(high, np.uint8)[0].reshape(-1, 2)], axis=1)
+    total, ends = np.concatenate([np.zeros(1, U64), np.cumsum(cells.view(U64).ravel())]), ends // 6
+    begins = np.concatenate([[0], ends])[:-1]
+    return total[1:] - np.repeat(total[begins], ends - begins), ends
+
+
 def _send(length: int, parts: int):
     """In a task with a whole pack: its distinct window hashes, a row for each share."""
 
     def work(key: tuple, docs: pa.Table) -> pa.Table:
         hashes = np.unique(np.concatenate([np.zeros(0, U64), *(_windows(b, length)[2] for b in slices(docs.to_batches()))]))
         share, ends = np.unique(_shares(hashes, parts), return_counts=True)
-        return pa.table({"share": share, "pack": np.full(len(share), key[0].as_py()), "hashes": _binary(hashes, np.cumsum(ends))})
+        return pa.table([share, np.full(len(share), key[0].as_py(), np.int64), *_gaps(hashes, np.cumsum(ends))], ["share", "pack", "low", "high"])
 
     return work
 
 
 def _count(rows: pa.Table) -> pa.Table:
     """In a task with a whole share: which hashes of each pack another pack holds too."""
-    hashes, ends = _joined(rows["hashes"], U64)
+    hashes, ends = _from_gaps(rows["low"], rows["high"])
     order = np.argsort(hashes, kind="stable")
     equal = hashes[order[1:]] == hashes[order[:-1]]
     again = np.zeros(len(hashes), np.uint8)
@@ -123,11 +144,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     nothing.  Rows may share an id or have none; columns other than ``doc_id`` and ``text`` are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
-    rows = write_and_reload(rows, run_folder(docs.sparkSession, "passages"))  # a row keeps its number if a task runs again
+    folder = run_folder(docs.sparkSession, "passages")
+    rows.write.option("compression", "zstd").parquet(folder)  # a row keeps its number if a task runs again
+    rows = docs.sparkSession.read.parquet(folder)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil(math.sqrt(size / _TEXT_PER_ROW)) or 1
     packs = rows.select("doc_id", "text", F.pmod(F.xxhash64("row"), F.lit(parts)).alias("pack")).groupBy("pack")
-    sent = packs.applyInArrow(_send(length, parts), "share long, pack long, hashes binary")
+    sent = packs.applyInArrow(_send(length, parts), "share long, pack long, low binary, high binary")
     answers = sent.groupBy("share").applyInArrow(_count, "share long, pack long, again binary")
     return packs.cogroup(answers.groupBy("pack")).applyInArrow(
         _cut(length), "doc_id long, n_words long, kept string, removed array<struct<start: long, end: long>>")
