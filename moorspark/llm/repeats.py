@@ -1,4 +1,4 @@
-"""Find every window of n tokens that also starts elsewhere in the corpus.
+"""Find every window of n tokens that also starts in a document with a smaller id.
 
 A window's rank is a number that stands for its tokens.  Ranks double in length: the rank of 2h
 tokens is made of the ranks at i and i + h.  Ranking every position of a large corpus would shuffle
@@ -29,13 +29,10 @@ from pyspark.sql import functions as F
 from moorspark.llm.arrays import U64, flat_text, mix, slices
 from moorspark.session import run_folder, write_and_reload
 
-#: Which windows count as repeats: those also found in a document with a smaller id, or anywhere else.
-EARLIER, AGAIN = "earlier", "again"
-
 _LOW = U64((1 << 24) - 1)
 _CHUNK = 1 << 20
 #: Bits of ``pos`` below the first window: 16 to tell texts with one id apart, 8 for the windows of a run.
-_DONE, _MANY, _COUNT = 128, 64, 63
+_DONE, _COUNT = 128, 63
 #: Bits of ``pos`` from here on: how far the anchor is from the first window, until the run is judged.
 _ANCHOR = 56
 _PLACE = np.int64((1 << _ANCHOR) - 1)
@@ -106,7 +103,7 @@ def _rows(*columns: np.ndarray, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == U64 else c) for c in columns], names)
 
 
-def _runs(tokenize: Tokens, n: int, k: int, rule: str):
+def _runs(tokenize: Tokens, n: int, k: int):
     """Step 1 in a task: the runs of each batch, with those that the batch settles marked as done."""
     half = (n - k + 1) // 2
 
@@ -132,24 +129,19 @@ def _runs(tokenize: Tokens, n: int, k: int, rule: str):
                 key = (rank[at] & ~_SIDES) | (side[0] << U64(16)) | side[1]
                 row = np.searchsorted(starts, lo + c, "right") - 1
                 pos = (at - lo) << _ANCHOR | (lo + c - starts[row]) << 24 | tags[row] << 8 | count
-                yield from _settled(key, text, ids[row], pos, rule)
+                yield from _settled(key, text, ids[row], pos)
 
     return work
 
 
-def _settled(key: np.ndarray, text: np.ndarray, doc: np.ndarray, pos: np.ndarray, rule: str) -> Iterator[pa.RecordBatch]:
+def _settled(key: np.ndarray, text: np.ndarray, doc: np.ndarray, pos: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of one batch: equal runs become one row, and marks for those known to be repeats."""
     order = np.lexsort((doc, text, key))
     key, text, doc, pos = (x[order] for x in (key, text, doc, pos))
     new = _firsts(key, text)
     group, begins = np.cumsum(new) - 1, np.flatnonzero(new)
-    if rule == EARLIER:
-        done = doc > doc[begins][group]
-        keep = ~done
-    else:
-        many = np.diff(np.append(begins, len(key)))[group] > 1
-        done, keep = many, new
-        pos = np.where(many, pos | _MANY, pos)
+    done = doc > doc[begins][group]
+    keep = ~done
     d, p = doc[done], pos[done] & _PLACE
     if len(d):  # neighbouring runs join to one mark
         order = np.lexsort((p, d))
@@ -195,7 +187,7 @@ def _differ(key: np.ndarray, side: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _judge(n: int, k: int, rule: str):
+def _judge(n: int, k: int):
     """Steps 2 and 3 in a task that has all runs of its anchors, sorted: marks, and what needs another look.
 
     Where only the tokens to one side of the anchor occur again, only the windows that hold them are left.
@@ -213,13 +205,8 @@ def _judge(n: int, k: int, rule: str):
             new = _firsts(key, text)
             if len(new):
                 group, begins = np.cumsum(new) - 1, np.flatnonzero(new)
-                if rule == EARLIER:
-                    done = doc > doc[begins][group]
-                    left = ~done
-                else:
-                    done = (np.add.reduceat(1 + ((pos & _MANY) > 0), begins) > 1)[group]
-                    left = new
-                    pos = np.where(done, pos | _MANY, pos)
+                done = doc > doc[begins][group]
+                left = ~done
                 out.append((doc[done], pos[done], pos[done] & _COUNT))
                 key, text, doc, pos, anchor = (x[left] for x in (key, text, doc, pos, anchor))
                 near, count = key & ~_SIDES, pos & _COUNT
@@ -234,7 +221,7 @@ def _judge(n: int, k: int, rule: str):
     return work
 
 
-def _windows(tokenize: Tokens, n: int, k: int, rule: str):
+def _windows(tokenize: Tokens, n: int, k: int):
     """Step 4 in a task: a rank for each window of the runs that are left."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,14 +239,14 @@ def _windows(tokenize: Tokens, n: int, k: int, rule: str):
             nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             first = np.repeat((pos >> 24) + starts[row], count) + nth
             ids, pos = np.repeat(_ids(batch)[row], count), np.repeat(pos, count)
-            pos = ((pos >> 24) + nth) << 24 | (pos & 0xFFFF00) | (pos & _MANY) | 1
+            pos = ((pos >> 24) + nth) << 24 | (pos & 0xFFFF00) | 1
             for c, part, _ in _chunks(tokens, starts, n):
                 a, b = np.searchsorted(first, (c, c + len(part) - n + 1))
                 if a < b:
                     rank = _ranks(part, k)
                     start = first[a:b] - c
                     whole = _rank_of(rank, k, start, np.int64(n), n)
-                    yield from _settled(whole & ~_SIDES, mix(whole ^ rank[start]), ids[a:b], pos[a:b], rule)
+                    yield from _settled(whole & ~_SIDES, mix(whole ^ rank[start]), ids[a:b], pos[a:b])
 
     return work
 
@@ -268,8 +255,8 @@ def _sorted(rows: DataFrame) -> DataFrame:
     return rows.repartition(F.shiftright("key", 32)).sortWithinPartitions("key")
 
 
-def find_repeats(docs: DataFrame, tokenize: Tokens, n: int, k: int, rule: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``repeats``: the windows of ``n`` tokens that occur elsewhere.
+def find_repeats(docs: DataFrame, tokenize: Tokens, n: int, k: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``repeats``: the windows of ``n`` tokens that an earlier document holds.
 
     ``tokenize`` turns flat texts and their starts into flat tokens and their starts.  ``repeats`` is an
     array of (``pos``, ``count``), for :func:`covered`; null where a text has none.  ``docs`` needs
@@ -278,13 +265,13 @@ def find_repeats(docs: DataFrame, tokenize: Tokens, n: int, k: int, rule: str) -
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     root = run_folder(docs.sparkSession, "repeats")
-    found = _sorted(docs.mapInArrow(_runs(tokenize, n, k, rule), _RUN)).mapInArrow(_judge(n, k, rule), "doc long, pos long, count long")
+    found = _sorted(docs.mapInArrow(_runs(tokenize, n, k), _RUN)).mapInArrow(_judge(n, k), "doc long, pos long, count long")
     found = write_and_reload(found, f"{root}/runs")
     doc = F.coalesce("doc_id", F.lit(_NO_ID))
     texts = docs.withColumn("doc", doc)
     left = found.where("count = 0").groupBy("doc").agg(F.collect_list("pos").alias("runs"))
-    windows = texts.join(left, "doc").select("doc_id", "text", "runs").mapInArrow(_windows(tokenize, n, k, rule), _RUN)
-    late = _sorted(windows).mapInArrow(_judge(n, k, rule), "doc long, pos long, count long")
+    windows = texts.join(left, "doc").select("doc_id", "text", "runs").mapInArrow(_windows(tokenize, n, k), _RUN)
+    late = _sorted(windows).mapInArrow(_judge(n, k), "doc long, pos long, count long")
     marks = found.unionByName(late).where("count > 0").groupBy("doc").agg(F.collect_list(F.struct("pos", "count")).alias("repeats"))
     return texts.join(marks, "doc", "left").select("doc_id", "text", "repeats")
 

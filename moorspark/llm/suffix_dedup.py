@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moorspark.llm.arrays import flat_text, slices
-from moorspark.llm.repeats import EARLIER, covered, find_repeats
+from moorspark.llm.repeats import covered, find_repeats
 
 
 def _bytes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,5 +43,5 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     character, so ``kept`` is binary.  Null, empty and short texts come back whole; of equal texts the one
     with the smallest id stays, and rows that share an id don't affect each other.
     """
-    found = find_repeats(docs, _bytes, length, 16, EARLIER)
+    found = find_repeats(docs, _bytes, length, 16)
     return found.mapInArrow(_cut(length), "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
