@@ -138,9 +138,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
     pieces = docs.mapInArrow(_pieces(ranks, length, digest), f"doc_id long, start long, length long, doc_tokens long, nth long, task long, {made}")
     pieces = write_and_reload(pieces, f"{run_folder(spark, 'packing')}/pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    before = by_task.withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")).drop("n")
+    before = by_task.withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n"))
+    before = before.groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before"))
     histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
+    # One short row for each task that made pieces, so that token ids are never shuffled.
+    ranked = pieces.join(F.broadcast(before), "task").withColumn("rank", F.element_at("before", F.col("length")) + F.col("nth"))
     ranked = ranked.select("doc_id", "start", "length", "doc_tokens", made.split()[0], "rank")
     return ranked.mapInArrow(_places(shortest_pack_first(histogram, length), length),
                              f"doc_id long, start long, length long, doc_tokens long, {made}, sequence_id long, offset long")

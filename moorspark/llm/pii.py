@@ -19,6 +19,8 @@ EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+#: Every IP address, card and phone number holds this, and most texts don't; one search then stands for three.
+NUMBER = r"[0-9][\x20().0-9-]{5}"
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 _SPAN = "array<struct<kind: string, start: long, end: long, value: string, byte: long>>"
 #: Items that are run through one by one; Spark copies what it has so far for each, so longer lists are cut into lots.
@@ -66,7 +68,8 @@ def find_identifiers(text: Column) -> Column:
     card = lambda s: F.length(_digits(s["value"])).between(13, 19) & F.call_function("luhn_check", _digits(s["value"]))
     phone = lambda s: F.length(_digits(s["value"])).between(9, 15)
     email = F.when(F.contains(text, F.lit("@")), _locate(text, EMAIL, "email")).otherwise(F.array().cast(_SPAN))
-    return F.concat(email, F.filter(_locate(text, IP, "ip"), small), F.filter(_locate(text, CARD, "card"), card), F.filter(_locate(text, PHONE, "phone"), phone))
+    numbers = F.concat(F.filter(_locate(text, IP, "ip"), small), F.filter(_locate(text, CARD, "card"), card), F.filter(_locate(text, PHONE, "phone"), phone))
+    return F.concat(email, F.when(F.rlike(text, F.lit(NUMBER)), numbers).otherwise(F.array().cast(_SPAN)))
 
 
 def revealing_terms(docs: DataFrame, share: float = 0.5, prior: float = 1.5) -> DataFrame:

@@ -112,6 +112,14 @@ def test_packing_round_trip(spark):
     assert max(filled.values()) <= 1024 and sorted(filled) == list(range(len(filled)))
 
 
+def test_token_ids_are_not_shuffled(spark):
+    """Only counts by length are; the pieces with their ids stay where they were read."""
+    packed = pack_documents(documents(spark, ["one two three"] * 50).repartition(4))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+    assert "SortMergeJoin" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_white_space():
     folder = os.environ["TOKENIZER_DIR"]
     with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
