@@ -62,20 +62,26 @@ def _as_deliveries(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _stream_table(spark: SparkSession, table: str, path: str, files_per_batch: int) -> DataFrame:
+def _stream_table(spark: SparkSession, table: str, path: str, files_per_batch: int | None) -> DataFrame:
     """Stream one table's Parquet files; a single file streams from its folder, filtered by name."""
     from pyarrow import fs as pafs
 
     filesystem, local = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.get_file_info(local).type == pafs.FileType.File:
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def delivery_stream(spark: SparkSession, sources: dict[str, str], files_per_batch: int = 1) -> DataFrame:
-    """One stream of delivered rows from the Parquet folders or files of ``sources`` (table -> path)."""
+def delivery_stream(spark: SparkSession, sources: dict[str, str], files_per_batch: int | None = 1) -> DataFrame:
+    """One stream of delivered rows from the Parquet folders or files of ``sources`` (table -> path).
+
+    ``files_per_batch`` limits the files that a micro-batch takes from each source.  Every batch looks through
+    what earlier ones stored, so many small batches cost more than their rows; None takes all that has arrived.
+    """
     streams = [_as_deliveries(_stream_table(spark, table, path, files_per_batch), table) for table, path in sources.items()]
     return reduce(DataFrame.unionByName, streams)
 

@@ -44,7 +44,7 @@ def _rejects(t: Tables) -> DataFrame:
 PER_LOG = ("project", "rel_path")
 
 
-def frame_ingest(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> KeyedSnapshots:
+def frame_ingest(spark: SparkSession, folder: str, out_root: str, files_per_batch: int | None = 1) -> KeyedSnapshots:
     """Parse logs into frames as they arrive; an earlier delivery arriving later replaces a log's rows."""
     job = KeyedSnapshots(out_root, static_tables(spark, folder, ()), _frames, {"rejects": _rejects}, keys=PER_LOG)
     job.run(delivery_stream(spark, _sources(folder, ["log_files"]), files_per_batch))
@@ -95,7 +95,7 @@ def _publish_accepted(job: KeyedSnapshots, spark: SparkSession) -> None:
     gone.write.mode("overwrite").parquet(f"{job.out}/reports/withdrawn")
 
 
-def ingest_skip_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_skip_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Keep each project's raw catalog current under skip-mode ingest as files stream in."""
     static = static_tables(spark, folder, ("raw_catalog",))
     job = KeyedSnapshots(
@@ -167,7 +167,7 @@ def _roll_up_counts(job: KeyedSnapshots):
     return roll_up
 
 
-def sample_counts_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+def sample_counts_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Running frame counts per sample as logs arrive.
 
     Each arriving log is parsed once into its kept row, settings rows and bucket counts; the
@@ -187,7 +187,7 @@ def _late(t: Tables) -> DataFrame:
     return ingest.late_redeliveries(t.log_files)
 
 
-def late_redeliveries_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+def late_redeliveries_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Logs that arrive again with changed content, flagged as deliveries stream in."""
     job = KeyedSnapshots(out_root, static_tables(spark, folder, ()), _late, keys=PER_LOG)
     job.run(delivery_stream(spark, _sources(folder, ["log_files"]), files_per_batch))
@@ -260,7 +260,7 @@ def _roll_up_matches(job: KeyedSnapshots):
     return roll_up
 
 
-def vignette_matching_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+def vignette_matching_stream(spark: SparkSession, folder: str, out_root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Images placed into samples as images and logs arrive; an early image waits for its frames.
 
     Each arriving log is parsed once into its kept row, settings rows and frame seconds per bucket,

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from moorspark import jobs
 from moorspark.operators import ingest
 from moorspark.plans.views import Views
 from moorspark.streaming import jobs as streaming
@@ -62,6 +63,16 @@ def test_batches_recompute_only_the_logs_they_deliver(spark, late_first):
     assert snapshots.join(touched, ["batch", "project", "rel_path"], "left_anti").count() == 0
 
 
+@pytest.mark.parametrize("job", [
+    jobs.stream_vignette_matching,
+])
+def test_a_run_takes_all_arrived_files_in_one_batch(spark, late_first, job, monkeypatch):
+    out = _out()
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, name: out)
+    job(spark, late_first)
+    assert [r.batch for r in spark.read.parquet(f"{out}/touched").select("batch").distinct().collect()] == [0]
+
+
 def test_sample_counts(spark, late_first):
     from moorspark.operators import resample
 
