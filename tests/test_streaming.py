@@ -64,7 +64,7 @@ def test_batches_recompute_only_the_logs_they_deliver(spark, late_first):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.stream_vignette_matching, jobs.stream_sample_counts, jobs.stream_frame_ingest, jobs.stream_ingest_skip,
+    jobs.stream_frame_ingest, jobs.stream_ingest_skip, jobs.stream_sample_counts, jobs.stream_late_redeliveries, jobs.stream_vignette_matching,
 ])
 def test_a_run_takes_all_arrived_files_in_one_batch(spark, late_first, job, monkeypatch):
     out = _out()
