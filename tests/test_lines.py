@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moorspark.operators import ingest
 from moorspark.plans.batch_run import read_merged_frames
+from moorspark.sources import lines as text_lines
 from moorspark.sources.lines import _bytes
 
 
@@ -46,3 +47,15 @@ def test_two_logs_of_one_stamp_are_one_sequence(spark):
     groups = spark.createDataFrame([("p", n, stamp, "a") for n in names], "project string, rel_path string, seq_id string, config_label string")
     rows = ingest.route_sequences(flat, groups).select(*ingest.ROUTE_COLUMNS).collect()
     assert sorted(r.target for r in rows) == [f"raw_a/{stamp}_UsedForMerge/{x}{stamp}_UsedForMerge_data.txt" for x in ("", "copy/")]
+
+
+def test_named_files_are_read_without_listing_others(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "x.txt").write_bytes("één\n\r\n\nlast\n".encode())
+    (tmp_path / "a" / "cut.txt").write_bytes(b"one\ntw")
+    (tmp_path / "a" / "other.txt").write_bytes(b"not asked for\n")
+    paths = spark.createDataFrame([("a/x.txt",), ("a/cut.txt",), ("a/missing.txt",), ("a/x.txt",)], "path string")
+    want = [("a/cut.txt", 0, "one"), ("a/cut.txt", 1, "tw"), ("a/x.txt", 0, "één"), ("a/x.txt", 1, "\r"), ("a/x.txt", 2, ""), ("a/x.txt", 3, "last")]
+    found = text_lines.lines_of_files(paths, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == want
+    assert not found.inputFiles() and "FileScan text" not in found._jdf.queryExecution().executedPlan().toString()
