@@ -72,3 +72,9 @@ def test_substring_match_equals_brute_force(spark, data_dir):
                 if row.token in path:
                     want.add((project, path, row.config_label, row.sample))
     assert got == want and got
+
+
+def test_frame_text_is_stored_once_as_lines_and_once_in_samples(spark, data_dir, tmp_path):
+    Views(load_tables(spark, f"{data_dir}/sf0.001")).persisted(str(tmp_path))
+    holding = {p.name for p in tmp_path.iterdir() if {"line", "payload"} & set(spark.read.parquet(str(p)).columns)}
+    assert holding == {"lines", "sample_frames"}
