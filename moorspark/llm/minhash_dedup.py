@@ -1,8 +1,8 @@
-"""Group documents that share most of their words, found by tensored MinHash keys and confirmed on whole sets.
+"""Group documents that share most of their words, found by MinHash keys and confirmed on whole sets.
 
-Two small collections of keys are made from few minhashes.  A table of the search takes one key of each, so m keys
-of one collection and n of the other serve m * n tables, with about the square root of the minhashes that separate
-tables would take.
+Two small collections of keys are made from few minhashes.  Sets meet over each key of the second collection.  Only where
+such a key is very frequent, they meet over its pairs with the keys of the first, which tell unlike sets apart.  So m keys
+of one collection and n of the other serve m * n tables, and most sets are sent n times only.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from moorspark.llm.arrays import U64, flat_text, mix, slices, word_bounds, word_
 from moorspark.llm.components import components, join_sets
 from moorspark.session import run_folder, write_and_reload
 
-#: Keys of each collection and minhashes in a key.  Of two sets with similarity 0.8, one pair in 3,500 shares no table.
+#: Keys of each collection and minhashes in a key.  Of two sets with similarity 0.8, at most one pair in 3,500 shares no table.
 KEYS, ROWS = (9, 12), (2, 3)
 _HASHES = sum(k * r for k, r in zip(KEYS, ROWS, strict=True))
 _SEEDS = np.random.default_rng(20240613).integers(1, 2**63, (_HASHES, 2), dtype=U64) * U64(2) + U64(1)
@@ -115,17 +115,34 @@ def _dealt(rows: DataFrame, group: str, tiles: DataFrame) -> DataFrame:
 
 
 def _coarse_groups(sets: DataFrame) -> DataFrame:
-    """``set`` and ``root``: sets that hang together over shared keys and close sketches."""
-    often = sets.select(F.explode("two").alias("half")).groupBy("half").count().where(F.col("count") > TILE).select("half", F.lit(True).alias("often"))
-    halves = sets.select("set", "s1", "s2", "one", F.explode("two").alias("half")).join(often, "half", "left")
-    keyed = halves.select(F.explode("one").alias("first"), "half", "set", "s1", "s2", "often").select(F.xxhash64("first", "half").alias("key"), "set", "s1", "s2", "often")
-    # A key is no more frequent than the half of it, so only keys with a frequent half are counted.
-    counts = keyed.where("often").groupBy("key").count().where(F.col("count") > TILE)
-    hot = _dealt(keyed.where("often").drop("often"), "key", counts.select("key", F.ceil(2 * F.col("count") / TILE).alias("tiles")))
-    keyed = keyed.where("often IS NULL").drop("often").unionByName(hot)
+    """``set`` and ``root``: sets that hang together over shared keys and close sketches.
+
+    Sets meet over one key of the second collection.  Where that is too frequent, they meet over pairs of keys, one of each.
+    """
+    halves = sets.select("set", "s1", "s2", "one", F.explode("two").alias("half"))
+    # At most one row for every 170 sets, so it is sent to all tasks.
+    often = F.broadcast(halves.groupBy("half").count().where(F.col("count") > TILE).select("half"))
+    rare = halves.join(often, "half", "left_anti").select(F.col("half").alias("key"), "set", "s1", "s2")
+    pairs = halves.join(often, "half").select("half", "set", "s1", "s2", F.explode("one").alias("first")).select(F.xxhash64("first", "half").alias("key"), "set", "s1", "s2")
+    counts = pairs.groupBy("key").count().where(F.col("count") > TILE)
+    keyed = rare.unionByName(_dealt(pairs, "key", counts.select("key", F.ceil(2 * F.col("count") / TILE).alias("tiles"))))
     return components(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_close, "a long, b long"))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, names: list[str]) -> DataFrame:
+    """``rows`` whose ``names`` are in ``wanted``, and a few others, found without a shuffle of ``rows``.
+
+    Every task gets a bitmap with 16 bits for each wanted row, two of them set, in parts of 4 KB and 16 MB at most.
+    """
+    parts = min(4096, 1 + wanted.count() // 2048)
+    part = F.pmod(F.xxhash64(*names), F.lit(parts)).alias("part")
+    bits = [F.pmod(F.xxhash64(F.lit(seed), *names), F.lit(32768)) for seed in (1, 2)]
+    marks = wanted.select(part, F.explode(F.array(*bits)).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = lambda bit: F.conv(F.hex(F.substring("marks", (F.shiftright(bit, 3) + 1).cast("int"), 1)), 16, 10).cast("int")
+    first, second = (F.getbit(byte(bit), (bit % 8).cast("int")) == 1 for bit in bits)
+    return rows.select("*", part).join(F.broadcast(marks), "part").where(first & second).select(rows.columns)
+
+
 def links_in_group(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
     """Links that hold together all sets with 100 * both >= share * either, each found on whole sets.
 
@@ -199,9 +216,10 @@ def group_similar_texts(docs: DataFrame, share: int = 80) -> DataFrame:
     gathered = coarse.unionByName(coarse.select(F.col("root").alias("node"), "root").distinct()).select(F.col("node").alias("set"), F.col("root").alias("group"))
     gathered = write_and_reload(gathered.join(sets.select("set", "doc_id", "same", "n_shingles"), "set"), f"{root}/gathered")
     large = gathered.groupBy("group").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > SHINGLES).select("group", F.ceil(2 * F.col("n") / SHINGLES).alias("tiles"))
-    texts = docs.withColumn("id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-    texts = texts.join(gathered.select("set", "group", "same", F.coalesce("doc_id", F.lit(-1)).alias("id")), ["id", "same"]).select("group", "set", "text")
-    links = _dealt(texts, "group", large).repartition("group").sortWithinPartitions("group").mapInArrow(_confirmed(share), "a long, b long")
+    wanted = gathered.select("set", "group", "same", F.coalesce("doc_id", F.lit(-1)).alias("id"))
+    texts = _likely(docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "same", "text"), wanted, ["id", "same"])
+    texts = texts.join(wanted, ["id", "same"]).select("group", "set", "text")
+    links = _dealt(texts, "group", F.broadcast(large)).repartition("group").sortWithinPartitions("group").mapInArrow(_confirmed(share), "a long, b long")
 
     named = sets.select("set", "doc_id").join(components(links).select(F.col("node").alias("set"), "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set", "component_id")

@@ -2,9 +2,13 @@
 
 import random
 import re
+from contextlib import contextmanager, suppress
+from pathlib import Path
+from threading import Event, Thread
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moorspark.llm import minhash_dedup as module
 from moorspark.llm.minhash_dedup import group_similar_texts, links_in_group
@@ -67,6 +71,53 @@ def test_rows_without_id_and_empty_tables(spark):
     assert not group_similar_texts(docs.where("false")).count()
 
 
+@contextmanager
+def stored_by_spark(spark):
+    """Sizes of the shuffle files that Spark writes meanwhile, also of those it removes again."""
+    folders = [Path(str(f)) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    sizes, done = {}, Event()
+
+    def look():
+        for file in (f for folder in folders for f in folder.rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def watch():
+        while not done.wait(0.02):
+            look()
+
+    look()
+    before, watcher = set(sizes), Thread(target=watch)
+    watcher.start()
+    try:
+        yield lambda: sum(n for f, n in list(sizes.items()) if f not in before)
+    finally:
+        done.set()
+        watcher.join()
+
+
+def test_unlike_texts_take_little_disk(spark):
+    """Spark stores less between stages than the size of the texts, as those unlike any other aren't moved."""
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(150)) for _ in range(4000)]
+    texts += [t + " end" for t in texts[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).localCheckpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to all tasks
+    try:
+        with stored_by_spark(spark) as stored:
+            assert group_similar_texts(docs).where("NOT kept").count() == 40
+            assert 0 < stored() < sum(map(len, texts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_few_rows_pass_besides_the_wanted_ones(spark):
+    rows = spark.range(100_000).select("id", (F.col("id") * 3).alias("same"))
+    found = {r.id for r in module._likely(rows, rows.where("id % 20 = 0"), ["id", "same"]).collect()}
+    assert found >= set(range(0, 100_000, 20)) and len(found) < 5000 + 3000
+
+
 def test_limit_is_exact():
     whole = np.arange(100, dtype=np.uint64)
     linked = lambda a, b: bool(list(links_in_group([a, b], 80)))
